@@ -148,6 +148,27 @@ def mail_volume(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFram
     return consolidate(mail_counts(mail_messages, archived_mails), null_safe=False).fillna(0, subset=list(metrics))
 
 
+def mail_volume_canonical(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFrame:
+    """Mail counts per day and normalized login, spellings merged: one row per key.
+
+    Sent and archived mail are unioned and counted in a single aggregation,
+    so the busiest logins (a shared pool writes a tenth of all mail) are
+    combined map-side before anything is shuffled.
+    """
+    sent = (mail_messages.where(F.col("message_ts").isNotNull() & F.col("mailbox").isin("BEFR", "FR"))
+            .select(to_day("message_ts").alias("date"), norm_key("created_by").alias("agent"),
+                    F.col("mailbox").alias("_box"), F.col("request_no").isNotNull().alias("_counted")))
+    archived = (archived_mails.where(F.col("closed_at").isNotNull())
+                .select(to_day("closed_at").alias("date"), norm_key("owner").alias("agent"),
+                        F.lit("ARCHIVE").alias("_box"), F.col("status").isNotNull().alias("_counted")))
+    rows = sent.unionByName(archived).where(F.col("agent").isNotNull())
+    counted = F.col("_counted")
+    return rows.groupBy("date", "agent").agg(
+        F.count_if((F.col("_box") == "BEFR") & counted).alias("mails_befr"),
+        F.count_if((F.col("_box") == "FR") & counted).alias("mails_fr"),
+        F.count_if((F.col("_box") == "ARCHIVE") & counted).alias("mails_archived"))
+
+
 # --------------------------------------------------------------------------- satisfaction
 
 def csat_scores(csat_surveys: DataFrame, raw_agent: bool = True) -> DataFrame:
@@ -293,6 +314,15 @@ def mail_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail_volume(read_table(spark, tables_dir, "mail_messages"), read_table(spark, tables_dir, "archived_mails"))
 
 
+def mail_volume_canonical_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mail_volume_canonical(read_table(spark, tables_dir, "mail_messages"),
+                                 read_table(spark, tables_dir, "archived_mails"))
+
+
+def closed_case_counts_canonical_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return closed_case_counts(read_table(spark, tables_dir, "closed_cases"), raw_agent=False)
+
+
 def csat_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csat_scores(read_table(spark, tables_dir, "csat_surveys"))
 

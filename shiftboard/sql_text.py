@@ -3,7 +3,8 @@
 The ``.sql`` files are written for DuckDB over the raw tables registered as
 views under their own names.  ``{ws}`` stands for the set of Unicode white-space
 characters that key clean-up strips and ``{repair:col}`` for the encoding
-repair of ``col``; both are expanded here.
+repair of ``col``; ``{feed:name}`` includes the statement of another file as
+a subquery.  All are expanded here.
 """
 
 from __future__ import annotations
@@ -28,7 +29,14 @@ def norm_sql(expr: str) -> str:
 
 def load_sql(module_file: str, name: str) -> str:
     """The SQL file ``name.sql`` beside ``module_file``, with ``{ws}`` expanded."""
-    text = (Path(module_file).parent / f"{name}.sql").read_text(encoding="utf-8")
+    folder = Path(module_file).parent
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    while "{feed:" in text:
+        start = text.index("{feed:")
+        end = text.index("}", start)
+        inner = (folder / f"{text[start + 6:end]}.sql").read_text(encoding="utf-8")
+        inner = "\n".join(line for line in inner.splitlines() if not line.startswith("--"))
+        text = text[:start] + "(" + inner + ")" + text[end + 1:]
     text = text.replace("{ws}", WS_SQL)
     while "{repair:" in text:
         start = text.index("{repair:")
