@@ -31,6 +31,33 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
+# Stored types of the raw tables' columns, as the export landing writes them.
+TABLE_TYPES: dict[str, dict[str, str]] = {
+    "roster": {"team": "string", "login": "string", "attendance_name": "string"},
+    "timesheet": {"source_file": "string", "row_no": "bigint", "work_date": "string", "pseudo": "string",
+                  "hours_fr": "double", "hours_befr": "double", "hours_other": "double"},
+    "voucher_requests": {"source_file": "string", "created_at": "timestamp_ntz", "created_by": "string",
+                         "reason": "string"},
+    "backoffice_tally": {"source_file": "string", "work_date": "timestamp_ntz", "agent": "string",
+                         **{c: "double" for c in ("sf", "oe_justified", "oe_closed", "oe_unjustified", "reminders",
+                                                  "shipping_labels", "coupons", "total")}},
+    "order_tally": {"source_file": "string", "tally_ts": "timestamp_ntz", "agent": "string", "order_no": "string"},
+    "request_tally": {"source_file": "string", "processed_at": "timestamp_ntz", "agent": "string",
+                      "request_no": "string"},
+    "mail_messages": {"source_file": "string", "mailbox": "string", "message_ts": "timestamp_ntz",
+                      "created_by": "string", "request_no": "string"},
+    "archived_mails": {"source_file": "string", "case_no": "string", "closed_at": "timestamp_ntz",
+                       "owner": "string", "status": "string"},
+    "closed_cases": {"source_file": "string", "case_no": "string", "closed_at": "timestamp_ntz",
+                     "owner": "string", "status": "string"},
+    "csat_surveys": {"response_id": "bigint", "source_file": "string", "survey_date": "timestamp_ntz",
+                     "owner_last_name": "string", "origin": "string", "courtesy": "double", "resolution": "double",
+                     "free_text": "string"},
+    "evaluations": {"source_file": "string", "eval_date": "timestamp_ntz", "agent": "string",
+                    "call_type": "string", "eval_code": "string", "mark": "double"},
+    "call_grid": {"source_file": "string", "report_month": "date", "row_no": "bigint", "cells": "array<string>"},
+}
+
 
 class MissingInputError(RuntimeError):
     """A source table or one of its required columns is absent."""
