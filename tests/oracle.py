@@ -46,12 +46,15 @@ def multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False):
+def assert_same_rows(spark_df, sql: str, folder: str, order_by: list[str] | None = None):
+    """Same multiset of rows; with ``order_by``, also the same sequence of those columns."""
     cols, expected = duckdb_rows(sql, folder)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
+    if order_by:
+        idx = [cols.index(c) for c in order_by]
+        seq = lambda rows: [tuple(_norm(r[i]) for i in idx) for r in rows]
+        assert seq(got) == seq(expected), "row order differs"
     a, b = multiset(got), multiset(expected)
     if a != b:
         extra = list((a - b).items())[:5]
