@@ -54,13 +54,7 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFra
     ``feeds`` maps feed names to feed DataFrames; ``roster`` is a roster snapshot.
     """
     logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct())
-    parts = []
-    for name in FEED_ORDER:
-        part = feeds[name]
-        if name == "activity_tally":
-            parts.append(part)  # already restricted through its four tallies
-        else:
-            parts.append(restrict_to_logins(part, logins))
+    parts = [restrict_to_logins(feeds[name], logins) for name in FEED_ORDER]
     combined = consolidate(parts, null_safe=True)
     return sort_report(enrich_with_roster(combined, roster)).select(*REPORT_COLUMNS)
 
