@@ -148,20 +148,19 @@ def mail_volume(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFram
     return consolidate(mail_counts(mail_messages, archived_mails), null_safe=False).fillna(0, subset=list(metrics))
 
 
-def mail_volume_canonical(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFrame:
-    """Mail counts per day and normalized login, spellings merged: one row per key.
-
-    Sent and archived mail are unioned and counted in a single aggregation,
-    so the busiest logins (a shared pool writes a tenth of all mail) are
-    combined map-side before anything is shuffled.
-    """
+def mail_volume_rows(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFrame:
+    """Sent and archived mail rows in one layout, keyed by day and normalized login."""
     sent = (mail_messages.where(F.col("message_ts").isNotNull() & F.col("mailbox").isin("BEFR", "FR"))
             .select(to_day("message_ts").alias("date"), norm_key("created_by").alias("agent"),
                     F.col("mailbox").alias("_box"), F.col("request_no").isNotNull().alias("_counted")))
     archived = (archived_mails.where(F.col("closed_at").isNotNull())
                 .select(to_day("closed_at").alias("date"), norm_key("owner").alias("agent"),
                         F.lit("ARCHIVE").alias("_box"), F.col("status").isNotNull().alias("_counted")))
-    rows = sent.unionByName(archived).where(F.col("agent").isNotNull())
+    return sent.unionByName(archived).where(F.col("agent").isNotNull())
+
+
+def mail_volume_totals(rows: DataFrame) -> DataFrame:
+    """Per (date, agent): BEFR, FR and archived counts of :func:`mail_volume_rows` (batch or stream)."""
     counted = F.col("_counted")
     return rows.groupBy("date", "agent").agg(
         F.count_if((F.col("_box") == "BEFR") & counted).alias("mails_befr"),
@@ -169,6 +168,16 @@ def mail_volume_canonical(mail_messages: DataFrame, archived_mails: DataFrame) -
         F.count_if((F.col("_box") == "ARCHIVE") & counted).alias("mails_archived"))
 
 
+def mail_volume_canonical(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFrame:
+    """Mail counts per day and normalized login, spellings merged: one row per key.
+
+    Sent and archived mail are unioned and counted in a single aggregation,
+    so the busiest logins (a shared pool writes a tenth of all mail) are
+    combined map-side before anything is shuffled.
+    """
+    return mail_volume_totals(mail_volume_rows(mail_messages, archived_mails))
+
+
 # --------------------------------------------------------------------------- satisfaction
 
 def csat_scores(csat_surveys: DataFrame, raw_agent: bool = True) -> DataFrame:
