@@ -114,7 +114,7 @@ def _unique_calls(calls: DataFrame) -> DataFrame:
 
 
 _SOURCE_SCHEMA = [
-    ("_src", "string"), ("date", "date"), ("agent", "string"),
+    ("_src", "string"), ("source_file", "string"), ("date", "date"), ("agent", "string"),
     ("hours_fr", "double"), ("hours_befr", "double"), ("hours_other", "double"),
     ("_flag", "boolean"), ("_flag2", "boolean"), ("_num", "double"), ("_num2", "double"), ("_text", "string"),
 ]
@@ -126,6 +126,8 @@ def _prepared(df: DataFrame, src: str, **cols: Column) -> DataFrame:
     for name, dtype in _SOURCE_SCHEMA:
         if name == "_src":
             out.append(F.lit(src).alias(name))
+        elif name == "source_file":
+            out.append(F.col("source_file"))
         elif name in cols:
             out.append(cols[name].cast(dtype).alias(name))
         else:
@@ -141,7 +143,7 @@ def canonical_source_rows(tables: dict[str, DataFrame], roster_names: DataFrame)
     hours_rows = t["timesheet"].where(~(undated & ~any_active(*h)))
     total = row_total(*h)
     hours_rows = hours_rows.select(
-        text_date("work_date").alias("date"), norm_key("pseudo").alias("_name"),
+        "source_file", text_date("work_date").alias("date"), norm_key("pseudo").alias("_name"),
         *[F.when(total > 0, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c) for c in fd.HOURS])
     hours_rows = hours_rows.join(bounded_broadcast(roster_names), "_name", "inner")
     parts = [
@@ -178,64 +180,132 @@ def canonical_source_rows(tables: dict[str, DataFrame], roster_names: DataFrame)
     return rows.where(F.col("agent").isNotNull() & relevant)
 
 
-def canonical_metrics(rows: DataFrame) -> DataFrame:
-    """One aggregation of the prepared rows: one row per (date, agent) and every metric."""
+def canonical_partials(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Additive per-key partial aggregates of the prepared rows.
+
+    Every column is a count or a sum, so partials of disjoint row sets (for
+    instance one per source file) merge by summing; :func:`canonical_finalize`
+    turns merged partials into the report metrics.
+    """
     src, text, flag, num, num2 = (F.col(c) for c in ("_src", "_text", "_flag", "_num", "_num2"))
     is_ = lambda s: src == s
-    mail_feed = src.isin("mail", "archive")
+    when_ = lambda cond, v: F.when(cond, v)
     phone = is_("csat") & (text == fd.PHONE_CHANNEL)
     mail = is_("csat") & (text == fd.MAIL_CHANNEL)
     mail_eval = is_("eval") & (text == fd.MAIL_EVAL_TYPE)
     call_eval = is_("eval") & (text == fd.CALL_EVAL_TYPE)
-    aggs = [
-        *[F.sum(F.when(is_("hours"), F.col(c))).alias(c) for c in fd.HOURS],
-        guarded_count_if(flag, is_("ba")).alias("tally_ba"),
-        F.sum(F.when(is_("bo"), num)).alias("tally_bo"),
-        guarded_count_if(flag, is_("pdd")).alias("tally_pdd"),
-        guarded_count_if(flag, is_("rs")).alias("tally_rs"),
-        guarded_count_if(is_("mail") & (text == "BEFR") & flag, mail_feed).alias("mails_befr"),
-        guarded_count_if(is_("mail") & (text == "FR") & flag, mail_feed).alias("mails_fr"),
-        guarded_count_if(is_("archive") & flag, mail_feed).alias("mails_archived"),
-        guarded_sum(num, phone).alias("courtesy_phone"),
-        guarded_sum(num2, phone).alias("resolution_phone"),
-        guarded_sum(num, mail).alias("courtesy_mail"),
-        guarded_sum(num2, mail).alias("resolution_mail"),
-        guarded_count(F.when(flag, F.lit(1)), mail_eval).alias("evals_mail"),
-        guarded_sum(num, mail_eval).alias("marks_mail"),
-        guarded_count(F.when(flag, F.lit(1)), call_eval).alias("evals_call"),
-        guarded_sum(num, call_eval).alias("marks_call"),
-        *[guarded_count_if(text == s, is_("cases")).alias(name) for name, s in fd.CASE_STATUSES.items()],
-        guarded_count_if(F.lit(True), is_("cases")).alias("cases_total"),
+    aggs = []
+    for c in fd.HOURS:
+        aggs += [F.sum(when_(is_("hours"), F.col(c))).alias(f"p_{c}_s"),
+                 F.count(when_(is_("hours"), F.col(c))).alias(f"p_{c}_n")]
+    aggs += [
+        F.count_if(is_("ba")).alias("p_ba_rows"), F.count_if(is_("ba") & flag).alias("p_ba"),
+        F.sum(when_(is_("bo"), num)).alias("p_bo_s"), F.count(when_(is_("bo"), num)).alias("p_bo_n"),
+        F.count_if(is_("pdd")).alias("p_pdd_rows"), F.count_if(is_("pdd") & flag).alias("p_pdd"),
+        F.count_if(is_("rs")).alias("p_rs_rows"), F.count_if(is_("rs") & flag).alias("p_rs"),
+        F.count_if(src.isin("mail", "archive")).alias("p_mail_rows"),
+        F.count_if(is_("mail") & (text == "BEFR") & flag).alias("p_befr"),
+        F.count_if(is_("mail") & (text == "FR") & flag).alias("p_fr"),
+        F.count_if(is_("archive") & flag).alias("p_archived"),
+        F.count_if(phone).alias("p_phone_rows"), F.sum(when_(phone, num)).alias("p_phone_c"),
+        F.sum(when_(phone, num2)).alias("p_phone_r"),
+        F.count_if(mail).alias("p_mail_csat_rows"), F.sum(when_(mail, num)).alias("p_mail_c"),
+        F.sum(when_(mail, num2)).alias("p_mail_r"),
+        F.count_if(mail_eval).alias("p_mail_eval_rows"), F.count_if(mail_eval & flag).alias("p_mail_evals"),
+        F.sum(when_(mail_eval, num)).alias("p_mail_marks"),
+        F.count_if(call_eval).alias("p_call_eval_rows"), F.count_if(call_eval & flag).alias("p_call_evals"),
+        F.sum(when_(call_eval, num)).alias("p_call_marks"),
+        F.count_if(is_("cases")).alias("p_cases_rows"),
+        *[F.count_if(is_("cases") & (text == s)).alias(f"p_{name}") for name, s in fd.CASE_STATUSES.items()],
     ]
-    return rows.groupBy("date", "agent").agg(*aggs)
+    return rows.groupBy(*extra_keys, "date", "agent").agg(*aggs)
 
 
-def canonical_report_parts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The canonical report and its two side tables of rejected rows."""
-    roster = fd.roster_snapshot(tables["roster"])
-    good_roster = unique_roster(roster)
-    roster_names = roster.where(F.col("name").isNotNull()).select(
-        F.col("name").alias("_name"), F.col("login").alias("agent")).distinct()
-    logins = bounded_broadcast(good_roster.select("login"))
-    rows = restrict_to_logins(canonical_source_rows(tables, roster_names), logins)
-    metrics = canonical_metrics(rows)
-    calls = restrict_to_logins(fd.call_metrics(tables["call_grid"]), logins)
+PARTIAL_COLUMNS = (
+    *[f"p_{c}_{k}" for c in fd.HOURS for k in ("s", "n")],
+    "p_ba_rows", "p_ba", "p_bo_s", "p_bo_n", "p_pdd_rows", "p_pdd", "p_rs_rows", "p_rs",
+    "p_mail_rows", "p_befr", "p_fr", "p_archived", "p_phone_rows", "p_phone_c", "p_phone_r",
+    "p_mail_csat_rows", "p_mail_c", "p_mail_r", "p_mail_eval_rows", "p_mail_evals", "p_mail_marks",
+    "p_call_eval_rows", "p_call_evals", "p_call_marks", "p_cases_rows",
+    *[f"p_{name}" for name in fd.CASE_STATUSES],
+)
+
+
+def canonical_finalize(partials: DataFrame) -> DataFrame:
+    """Merge partials per (date, agent) and apply each feed's null and zero rules."""
+    merged = partials.groupBy("date", "agent").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+    c = F.col
+    present = lambda rows, value: F.when(c(rows) > 0, value)
+    zero = F.lit(0.0)
+    return merged.select(
+        "date", "agent",
+        *[F.when(c(f"p_{h}_n") > 0, c(f"p_{h}_s")).alias(h) for h in fd.HOURS],
+        present("p_ba_rows", c("p_ba")).alias("tally_ba"),
+        F.when(c("p_bo_n") > 0, c("p_bo_s")).alias("tally_bo"),
+        present("p_pdd_rows", c("p_pdd")).alias("tally_pdd"),
+        present("p_rs_rows", c("p_rs")).alias("tally_rs"),
+        present("p_mail_rows", c("p_befr")).alias("mails_befr"),
+        present("p_mail_rows", c("p_fr")).alias("mails_fr"),
+        present("p_mail_rows", c("p_archived")).alias("mails_archived"),
+        present("p_phone_rows", F.coalesce(c("p_phone_c"), zero)).alias("courtesy_phone"),
+        present("p_phone_rows", F.coalesce(c("p_phone_r"), zero)).alias("resolution_phone"),
+        present("p_mail_csat_rows", F.coalesce(c("p_mail_c"), zero)).alias("courtesy_mail"),
+        present("p_mail_csat_rows", F.coalesce(c("p_mail_r"), zero)).alias("resolution_mail"),
+        present("p_mail_eval_rows", c("p_mail_evals")).alias("evals_mail"),
+        present("p_mail_eval_rows", F.coalesce(c("p_mail_marks"), zero)).alias("marks_mail"),
+        present("p_call_eval_rows", c("p_call_evals")).alias("evals_call"),
+        present("p_call_eval_rows", F.coalesce(c("p_call_marks"), zero)).alias("marks_call"),
+        *[present("p_cases_rows", c(f"p_{name}")).alias(name) for name in fd.CASE_STATUSES],
+        present("p_cases_rows", c("p_cases_rows")).alias("cases_total"),
+    )
+
+
+def canonical_metrics(rows: DataFrame) -> DataFrame:
+    """One row per (date, agent) and every non-call metric of the canonical report."""
+    return canonical_finalize(canonical_partials(rows))
+
+
+def unique_call_metrics(call_grid: DataFrame, logins: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Call feed rows of rostered logins: (keys with exactly one row, rows of repeated keys)."""
+    calls = restrict_to_logins(fd.call_metrics(call_grid), logins)
+    return _unique_calls(calls), repeated_call_rows(calls)
+
+
+def assemble_canonical(metrics: DataFrame, unique_calls: DataFrame, roster: DataFrame,
+                       keep_login: bool = False) -> DataFrame:
+    """Join the per-key metrics with the unique call rows and translate logins through the roster."""
     report_keys = ["date", "agent"]
-    # Both sides are keyed by (date, agent): a null-safe full outer join keeps
-    # the keys that have only call activity.
-    unique_calls = _unique_calls(calls)
     joined = metrics.join(unique_calls, [metrics[k].eqNullSafe(unique_calls[k]) for k in report_keys], "full")
     combined = joined.select(*[F.coalesce(metrics[k], unique_calls[k]).alias(k) for k in report_keys],
                              *[metrics[c] for c in metrics.columns if c not in report_keys],
                              *[unique_calls[c] for c in fd.FEED_COLUMNS["call_metrics"]])
-    report = sort_report(enrich_with_roster(combined, good_roster)).select(*REPORT_COLUMNS)
+    if keep_login:
+        combined = combined.withColumn("login", F.col("agent"))
+    named = enrich_with_roster(combined, roster)
+    return named.select(*REPORT_COLUMNS, *(["login"] if keep_login else []))
+
+
+def canonical_report_parts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The canonical report and its two side tables of rejected rows."""
+    roster = fd.roster_snapshot(tables["roster"])
+    good_roster = unique_roster(roster)
+    logins = bounded_broadcast(good_roster.select("login"))
+    rows = restrict_to_logins(canonical_source_rows(tables, roster_names(roster)), logins)
+    unique_calls, repeated_calls = unique_call_metrics(tables["call_grid"], logins)
+    report = sort_report(assemble_canonical(canonical_metrics(rows), unique_calls, good_roster))
     return {
         "report": report,
         "rejected_roster": roster.join(roster_conflicts(roster).select("login"), "login", "left_semi"),
-        "rejected_calls": repeated_call_rows(calls),
+        "rejected_calls": repeated_calls,
     }
 
 
+def roster_names(roster: DataFrame) -> DataFrame:
+    """Distinct (attendance name, login) pairs used to key hours-sheet rows by login."""
+    return roster.where(F.col("name").isNotNull()).select(
+        F.col("name").alias("_name"), F.col("login").alias("agent")).distinct()
+
+
 def agent_daily_report_canonical(tables: dict[str, DataFrame]) -> DataFrame:
     return canonical_report_parts(tables)["report"]
 
