@@ -17,17 +17,17 @@ def one_col(spark, values, dtype="string"):
 
 def test_whitespace_set_matches_python():
     assert len(WHITESPACE) == 29
-    assert "\t" in WHITESPACE and " " in WHITESPACE and "　" in WHITESPACE
+    assert "\t" in WHITESPACE and "\u00a0" in WHITESPACE and "\u3000" in WHITESPACE
 
 
 def test_norm_key_strips_unicode_space_and_lowers(spark):
-    rows = one_col(spark, ["\tADT_X ", " adt_x ", "Ana  R", None, " Éva　", ""]) \
+    rows = one_col(spark, ["\tADT_X\u00a0", " adt_x ", "Ana  R", None, " Éva\u3000", ""]) \
         .select(norm_key("v").alias("k")).collect()
     assert [r.k for r in rows] == ["adt_x", "adt_x", "ana  r", None, "éva", ""]
 
 
 def test_norm_key_is_idempotent(spark):
-    df = one_col(spark, [" MiXeD Case\t", " x ", None])
+    df = one_col(spark, ["\u00a0MiXeD Case\t", " x ", None])
     once = df.select(norm_key("v").alias("k"))
     twice = once.select(norm_key("k").alias("k"))
     assert once.collect() == twice.collect()
