@@ -6,23 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftboard.operators.broadcast import bounded_broadcast
 
 KEYS = ("date", "agent")
-# Stand-in key parts that make "equal or both null" a plain equality, so every
-# join in a consolidation shuffles on the same columns and reuses partitioning.
-_DATE_FILL = "0001-01-01"
-
-
-def _null_safe_key_columns(keys: tuple[str, ...]) -> dict[str, Column]:
-    cols = {}
-    for k in keys:
-        cols[f"_k_{k}"] = F.coalesce(F.col(k), F.lit(_DATE_FILL).cast("date") if k == "date" else F.lit(""))
-        cols[f"_n_{k}"] = F.col(k).isNull()
-    return cols
-
-
 def align_outer(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
     """Full outer join of two feeds on ``keys`` with merged key columns.
 
@@ -39,25 +27,39 @@ def align_outer(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = KEYS,
 def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
     """Side-by-side combination of several feeds, equal to a fold of :func:`align_outer`.
 
-    Instead of re-shuffling the growing wide table at every step, the distinct
-    keys of all feeds are collected once and each feed is left-joined to them.
-    For a key with m_i rows in feed i the result holds the product of
-    max(1, m_i) rows, exactly what the chain of full outer joins gives, while
-    each feed is shuffled only once and the key side keeps its partitioning.
+    For a key with m_i rows in feed i the fold yields the product of
+    max(1, m_i) rows.  Here all feeds are unioned into one tagged layout and
+    grouped once by key (one shuffle, each feed computed once), each feed's
+    rows of the key are gathered as a list, and the lists are expanded into
+    their product with ``explode_outer`` (an empty list contributes one null
+    row, as a missing side of an outer join does).  A key's lists hold only
+    that key's rows, which the product has to materialize anyway.
+    ``null_safe`` keeps null key parts as their own key value; otherwise
+    rows with a null key part are matched by nothing and stay alone.
     Feed metric column names must not clash.
     """
     if len(feeds) == 1:
         return feeds[0]
-    key_cols = _null_safe_key_columns(keys) if null_safe else {f"_k_{k}": F.col(k) for k in keys}
-    join_cols = list(key_cols)
-    keyed = [f.withColumns(key_cols) for f in feeds]
-    all_keys = reduce(lambda a, b: a.unionByName(b),
-                      [f.select(*join_cols, *keys) for f in keyed]).dropDuplicates(join_cols)
-    out = all_keys
-    for f in keyed:
-        out = out.join(f.drop(*keys), join_cols, "left")
-    metrics = [c for f in feeds for c in f.columns if c not in keys]
-    return out.select(*keys, *metrics)
+    metric_sets = [[c for c in f.columns if c not in keys] for f in feeds]
+    payload_types = [T.StructType([T.StructField(c, f.schema[c].dataType, True) for c in metrics])
+                     for f, metrics in zip(feeds, metric_sets)]
+    tagged = []
+    for i, (f, metrics) in enumerate(zip(feeds, metric_sets)):
+        payload = [F.lit(None).cast(payload_types[j]).alias(f"_f{j}") for j in range(len(feeds))]
+        payload[i] = F.struct(*[F.col(c) for c in metrics]).cast(payload_types[i]).alias(f"_f{i}")
+        tagged.append(f.select(*keys, *payload))
+    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    group_keys = list(keys)
+    if not null_safe:
+        # A row with a null key part matches no other row: give it a key of its own.
+        lone = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        union = union.withColumn("_lone", F.when(lone, F.monotonically_increasing_id()))
+        group_keys.append("_lone")
+    lists = union.groupBy(*group_keys).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(len(feeds))])
+    out = lists
+    for j in range(len(feeds)):
+        out = out.withColumn(f"_f{j}", F.explode_outer(f"_l{j}")).drop(f"_l{j}")
+    return out.select(*keys, *[F.col(f"_f{j}.{c}").alias(c) for j, ms in enumerate(metric_sets) for c in ms])
 
 
 def consolidate_unique(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS) -> DataFrame:

@@ -276,16 +276,22 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
 
     Anchored on the handled-calls block: one row per data row and day of it,
     empty cells included; the other metrics attach by (agent, date), every
-    match, and agents found only in other blocks are lost.
+    match, and agents found only in other blocks are lost.  The cells of the
+    four blocks are grouped once by (agent, date) and the handled rows are
+    expanded against the other blocks' rows, which is the chain of left
+    joins without shuffling the sheets once per block.
     """
     cells = call_cells(call_grid, labels)
-    metric = {name: cells.where(F.col("metric") == name) for name in labels.values()}
-    handled = metric["calls_handled"].select("agent", "date", integer_text("value").alias("calls_handled"))
-    handling = metric["mean_handling_s"].select("agent", "date", duration_seconds("value").alias("mean_handling_s"))
-    talk = metric["mean_talk_s"].select("agent", "date", duration_seconds("value").alias("mean_talk_s"))
-    outbound = metric["calls_outbound"].select("agent", "date", integer_text("value").alias("calls_outbound"))
-    joined = reduce(lambda acc, o: acc.join(o, ["agent", "date"], "left"), [handling, talk, outbound], handled)
-    return joined.select("date", "agent", *FEED_COLUMNS["call_metrics"])
+    names = list(labels.values())
+    convert = {"calls_handled": integer_text, "mean_handling_s": duration_seconds,
+               "mean_talk_s": duration_seconds, "calls_outbound": integer_text}
+    per_metric = [F.collect_list(F.when(F.col("metric") == m, F.struct(convert[m]("value").alias(m)))).alias(m)
+                  for m in names]
+    grouped = cells.groupBy("agent", "date").agg(*per_metric).where(F.size("calls_handled") > 0)
+    out = grouped.withColumn("calls_handled", F.explode("calls_handled"))
+    for m in names[1:]:
+        out = out.withColumn(m, F.explode_outer(m))
+    return out.select("date", "agent", *[F.col(f"{m}.{m}").alias(m) for m in FEED_COLUMNS["call_metrics"]])
 
 
 # --------------------------------------------------------------------------- jobs
