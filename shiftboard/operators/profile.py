@@ -19,10 +19,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftboard.session import shared_dir
+
 NUMERIC_TYPES = ("bigint", "double")
 TIME_TYPES = ("timestamp", "timestamp_ntz", "date")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan, so the raw
+    tables behind it are scanned once instead of once per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -43,22 +55,22 @@ def column_catalog(spark: SparkSession, tables: dict[str, DataFrame], types: tup
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
 
 
-def _stack(table: str, per_column: list[tuple[str, dict[str, Column]]], agg_df_cols: list[str]) -> Column:
-    """Explode expression turning one wide aggregate row into one row per column."""
-    return F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                 *[expr.alias(key) for key, expr in stats.items()])
-        for col, stats in per_column]))
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
+def _sql_col(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def per_column_aggregate(tables: dict[str, DataFrame], stats: dict[str, callable],
-                         types: tuple[str, ...] | None = None, table_stats: dict[str, callable] | None = None
-                         ) -> DataFrame | None:
+
+def per_column_aggregate(tables: dict[str, DataFrame], stats: dict[str, tuple], types: tuple[str, ...] | None = None,
+                         table_stats: dict[str, str] | None = None) -> DataFrame | None:
     """One aggregation per table computing ``stats`` for each column, unioned into long rows.
 
-    ``stats`` maps an output field to ``f(column) -> aggregate Column``; the
-    aggregate is computed once per column and table, in a single pass.
-    ``table_stats`` adds per-table aggregates (``f() -> Column``) to every row.
+    ``stats`` maps an output field to ``(f(column_sql, type_name) -> aggregate SQL, output type)``;
+    ``table_stats`` maps a field to a per-table aggregate SQL added to every row.  Each table is
+    aggregated in a single pass and the one wide result row is unpivoted with ``stack``; the
+    expressions are handed to Spark as SQL text, which keeps planning cheap for wide tables.
     """
     frames = []
     table_stats = table_stats or {}
@@ -66,39 +78,40 @@ def per_column_aggregate(tables: dict[str, DataFrame], stats: dict[str, callable
         cols = columns_of(df, types)
         if not cols:
             continue
-        aggs, per_column = [], []
-        for i, (pos, name, tname) in enumerate(cols):
-            fields = {}
-            for key, make in stats.items():
-                alias = f"_{i}_{key}"
-                aggs.append(make(F.col(f"`{name}`"), tname).alias(alias))
-                fields[key] = F.col(alias)
-            per_column.append((name, fields))
-        for key, make in table_stats.items():
-            aggs.append(make().alias(f"_t_{key}"))
-        wide = df.agg(*aggs)
-        long = wide.select(_stack(table, per_column, wide.columns).alias("s"),
-                           *[F.col(f"_t_{k}").alias(k) for k in table_stats])
-        frames.append(long.select("s.*", *table_stats))
+        aggs, stacked = [], []
+        for i, (_, name, tname) in enumerate(cols):
+            stacked.append(_sql_str(name))
+            for key, (make, out_type) in stats.items():
+                expr = make(_sql_col(name), tname)
+                if out_type:
+                    expr = f"CAST({expr} AS {out_type})"
+                aggs.append(f"{expr} AS _{i}_{key}")
+                stacked.append(f"_{i}_{key}")
+        aggs += [f"{expr} AS _t_{key}" for key, expr in table_stats.items()]
+        wide = df.agg(*[F.expr(a) for a in aggs])
+        fields = ", ".join(["column_name", *stats])
+        frames.append(wide.selectExpr(
+            f"{_sql_str(table)} AS table_name", f"stack({len(cols)}, {', '.join(stacked)}) AS ({fields})",
+            *[f"_t_{k} AS {k}" for k in table_stats]))
     return _union(frames) if frames else None
 
 
-def long_values(tables: dict[str, DataFrame], types: tuple[str, ...], value: callable,
+def long_values(tables: dict[str, DataFrame], types: tuple[str, ...], value,
                 value_type: str = "double") -> DataFrame:
     """(table_name, column_name, value) for every non-null cell of the columns of ``types``.
 
-    ``value(column, type_name)`` converts a cell to the common ``value_type``.
+    ``value(column_sql, type_name)`` gives SQL converting a cell to the common ``value_type``.
     """
     frames = []
     for table, df in tables.items():
         cols = columns_of(df, types)
         if not cols:
             continue
-        cells = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("column_name"), value(F.col(f"`{name}`"), tname).cast(value_type).alias("value"))
-            for _, name, tname in cols]))
-        frames.append(df.select(F.lit(table).alias("table_name"), cells.alias("c"))
-                      .select("table_name", "c.column_name", "c.value").where(F.col("value").isNotNull()))
+        args = ", ".join(f"{_sql_str(name)}, CAST({value(_sql_col(name), tname)} AS {value_type})"
+                         for _, name, tname in cols)
+        frames.append(df.selectExpr(f"{_sql_str(table)} AS table_name",
+                                    f"stack({len(cols)}, {args}) AS (column_name, value)")
+                      .where(F.col("value").isNotNull()))
     return _union(frames)
 
 
@@ -113,31 +126,56 @@ def value_ranks(values: DataFrame, keys: list[str], value: str = "value") -> Dat
     many values precede it from a small per-partition total table.
     """
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n_value"))
-    return ranks_from_counts(counts, keys, value)
+    return ranks_from_counts(materialize(counts), keys, value)
 
 
-def exact_quantiles(values: DataFrame, keys: list[str], probs: tuple[float, ...], value: str = "value") -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], probs: tuple[float, ...], value: str = "value",
+                    counts: DataFrame | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per key.
 
     For p, h = (n - 1) p and the result is v[floor h] + (h - floor h)(v[floor h + 1] - v[floor h]).
-    Returns ``keys, p, q``.
+    ``counts`` (values counted per distinct value, column ``n_value``) may be
+    passed when already computed.  Returns ``keys, p, q``.
     """
-    ranks = value_ranks(values, keys, value)
-    sizes = ranks.groupBy(*keys).agg(F.sum("n_value").alias("_n"))
+    if counts is None:
+        counts = materialize(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n_value")))
+    ranks = ranks_from_counts(counts, keys, value)
+    sizes = counts.groupBy(*keys).agg(F.sum("n_value").alias("_n"))
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = (sizes.select(*keys, "_n", F.explode(p_arr).alias("p"))
                .withColumn("_h", (F.col("_n") - 1) * F.col("p"))
                .withColumn("_lo", F.floor("_h"))
                .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)))
-    pick = lambda rank_col, name: (
-        targets.alias("t").join(ranks.alias("r"), [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-                                + [F.col("r.n_below") <= F.col(f"t.{rank_col}"),
-                                   F.col(f"t.{rank_col}") < F.col("r.n_below") + F.col("r.n_value")])
-        .select(*[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.p").alias("p"), F.col(f"r.{value}").alias(name)))
-    lo, hi = pick("_lo", "_v_lo"), pick("_hi", "_v_hi")
-    frac = targets.select(*keys, "p", (F.col("_h") - F.col("_lo")).alias("_frac"))
-    joined = frac.join(lo, [*keys, "p"]).join(hi, [*keys, "p"])
-    return joined.select(*keys, "p", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("q"))
+    # Both order statistics of every p in one range join against the ranked values.
+    wanted = targets.select(*keys, "p", (F.col("_h") - F.col("_lo")).alias("_frac"),
+                            F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("rank")),
+                                              F.struct(F.lit(1).alias("side"), F.col("_hi").alias("rank"))))
+                            .alias("t")).select(*keys, "p", "_frac", "t.side", "t.rank")
+    hit = wanted.alias("t").join(
+        ranks.alias("r"),
+        [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+        + [F.col("r.n_below") <= F.col("t.rank"), F.col("t.rank") < F.col("r.n_below") + F.col("r.n_value")])
+    picked = hit.groupBy(*[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.p").alias("p")).agg(
+        F.first("t._frac").alias("_frac"),
+        F.max(F.when(F.col("t.side") == 0, F.col(f"r.{value}"))).alias("_v_lo"),
+        F.max(F.when(F.col("t.side") == 1, F.col(f"r.{value}"))).alias("_v_hi"))
+    return picked.select(*keys, "p", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("q"))
+
+
+def count_statistics(counts: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """n, mean, min, max and sample deviation per key from values counted per distinct value.
+
+    The deviation takes a second pass around the mean, which stays accurate
+    for large values such as epoch seconds.
+    """
+    v, w = F.col(value), F.col("n_value")
+    first = counts.groupBy(*keys).agg(
+        F.sum(w).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+        (F.sum(v * w) / F.sum(w)).alias("mean"))
+    around = counts.join(first.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("_ss"))
+    return first.join(around, keys).withColumn(
+        "stddev", F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))).drop("_ss")
 
 
 def _quartile_columns(quantiles: DataFrame, keys: list[str], prefix: str = "q", suffix: str = "") -> DataFrame:
@@ -157,7 +195,7 @@ def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
 def column_info(tables: dict[str, DataFrame]) -> DataFrame:
     """Position, type and non-null count of every column."""
     spark = next(iter(tables.values())).sparkSession
-    counts = per_column_aggregate(tables, {"non_null": lambda c, t: F.count(c)})
+    counts = per_column_aggregate(tables, {"non_null": (lambda c, t: f"count({c})", "bigint")})
     cat = column_catalog(spark, tables)
     return cat.join(counts, ["table_name", "column_name"]).select(
         "table_name", "column_name", "position", "data_type", "non_null")
@@ -165,7 +203,7 @@ def column_info(tables: dict[str, DataFrame]) -> DataFrame:
 
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Null values per column."""
-    return per_column_aggregate(tables, {"nulls": lambda c, t: F.count_if(c.isNull())})
+    return per_column_aggregate(tables, {"nulls": (lambda c, t: f"count_if({c} IS NULL)", "bigint")})
 
 
 def rows_with_nulls(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -187,9 +225,9 @@ def duplicate_row_count(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows minus distinct values per column, null counted as one value when present."""
     out = per_column_aggregate(tables, {
-        "_distinct": lambda c, t: F.count_distinct(c),
-        "_has_null": lambda c, t: F.max(c.isNull()).cast("int"),
-    }, table_stats={"_rows": lambda: F.count(F.lit(1))})
+        "_distinct": (lambda c, t: f"count(DISTINCT {c})", "bigint"),
+        "_has_null": (lambda c, t: f"max(CAST({c} IS NULL AS INT))", "int"),
+    }, table_stats={"_rows": "count(1)"})
     return out.select("table_name", "column_name",
                       (F.col("_rows") - F.col("_distinct") - F.coalesce(F.col("_has_null"), F.lit(0)))
                       .cast("bigint").alias("repeats"))
@@ -197,42 +235,47 @@ def duplicate_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------------------------- descriptive statistics
 
-def _seconds(c: Column, tname: str) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a date or zone-less timestamp, no zone applied."""
+def _seconds(c: str, tname: str) -> str:
+    """SQL: seconds since 1970-01-01 00:00:00 of a date or zone-less timestamp, no zone applied."""
     if tname == "date":
-        return F.unix_date(c).cast("double") * 86400
-    day = F.unix_date(F.to_date(c)).cast("double") * 86400
-    return day + F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c).cast("double")
+        return f"CAST(unix_date({c}) AS DOUBLE) * 86400"
+    return (f"(CAST(unix_date(to_date({c})) AS DOUBLE) * 86400 + hour({c}) * 3600 + minute({c}) * 60 "
+            f"+ CAST(date_part('SECOND', {c}) AS DOUBLE))")
+
+
+def _describe(tables: dict[str, DataFrame], types: tuple[str, ...], value) -> tuple[DataFrame, DataFrame]:
+    """Basic statistics and quartiles of the columns of ``types``, from one pass over the tables."""
+    keys = ["table_name", "column_name"]
+    values = long_values(tables, types, value)
+    counts = materialize(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n_value")))
+    basic = count_statistics(counts, keys)
+    quart = exact_quantiles(values, keys, (0.25, 0.5, 0.75), counts=counts)
+    return basic, quart
 
 
 def describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of numeric columns."""
     spark = next(iter(tables.values())).sparkSession
     keys = ["table_name", "column_name"]
-    values = long_values(tables, NUMERIC_TYPES, lambda c, t: c)
-    basic = values.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = _quartile_columns(exact_quantiles(values, keys, (0.25, 0.5, 0.75)), keys)
+    basic, quart = _describe(tables, NUMERIC_TYPES, lambda c, t: c)
+    quart = _quartile_columns(quart, keys)
     cat = column_catalog(spark, tables, NUMERIC_TYPES).select(*keys)
     out = cat.join(basic, keys, "left").join(quart, keys, "left")
-    return out.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "stddev", "min",
-                      "q25", "q50", "q75", "max")
+    return out.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "stddev",
+                      F.col("min").cast("double").alias("min"), "q25", "q50", "q75",
+                      F.col("max").cast("double").alias("max"))
 
 
 def describe_dates(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, range, mean and interpolated quartiles of date and timestamp columns, in epoch seconds."""
     spark = next(iter(tables.values())).sparkSession
     keys = ["table_name", "column_name"]
-    values = long_values(tables, TIME_TYPES, _seconds)
-    basic = values.groupBy(*keys).agg(
-        F.count("value").alias("n"), F.min("value").alias("min_s"), F.max("value").alias("max_s"),
-        F.avg("value").alias("mean_s"))
-    quart = _quartile_columns(exact_quantiles(values, keys, (0.25, 0.5, 0.75)), keys, suffix="_s")
+    basic, quart = _describe(tables, TIME_TYPES, _seconds)
+    quart = _quartile_columns(quart, keys, suffix="_s")
     cat = column_catalog(spark, tables, TIME_TYPES).select(*keys)
     out = cat.join(basic, keys, "left").join(quart, keys, "left")
-    return out.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "min_s", "q25_s", "q50_s",
-                      "q75_s", "max_s", "mean_s")
+    return out.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("min").alias("min_s"),
+                      "q25_s", "q50_s", "q75_s", F.col("max").alias("max_s"), F.col("mean").alias("mean_s"))
 
 
 # --------------------------------------------------------------------------- distributions
@@ -315,11 +358,11 @@ def spearman_correlations(tables: dict[str, DataFrame]) -> DataFrame | None:
     if not frames:
         return None
     keys = ["table_name", "column_a", "column_b"]
-    pairs = _union(frames).groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    pairs = materialize(_union(frames).groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("w")))
     side = lambda v, tag: pairs.select(*keys, F.lit(tag).alias("side"), F.col(v).alias("value"), "w")
     weighted = side("x", "a").unionByName(side("y", "b"))
     # value_ranks counts rows; here each distinct (x, y) row stands for w rows.
-    counts = weighted.groupBy(*keys, "side", "value").agg(F.sum("w").alias("n_value"))
+    counts = materialize(weighted.groupBy(*keys, "side", "value").agg(F.sum("w").alias("n_value")))
     ranks = ranks_from_counts(counts, [*keys, "side"])
     avg_rank = (F.col("n_below") + (F.col("n_value") + 1) / 2.0)
     ra = ranks.where("side = 'a'").select(*keys, F.col("value").alias("x"), avg_rank.alias("rx"))
@@ -381,7 +424,7 @@ def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int
     if not frames:
         return None
     keys = ["table_name", "column_a", "column_b"]
-    observed = _union(frames).groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("o"))
+    observed = materialize(_union(frames).groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("o")))
     row_tot = observed.groupBy(*keys, "x").agg(F.sum("o").alias("r"))
     col_tot = observed.groupBy(*keys, "y").agg(F.sum("o").alias("c"))
     cells = observed.join(row_tot, [*keys, "x"]).join(col_tot, [*keys, "y"])
@@ -399,12 +442,12 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Missing, distinct and zero shares, skewness, kurtosis and warning flags per column."""
     numeric = lambda t: t in NUMERIC_TYPES
     out = per_column_aggregate(tables, {
-        "n_missing": lambda c, t: F.count_if(c.isNull()),
-        "n_distinct": lambda c, t: F.count_distinct(c),
-        "n_zero": lambda c, t: F.count_if(c == 0) if numeric(t) else F.lit(None).cast("bigint"),
-        "skewness": lambda c, t: F.skewness(c) if numeric(t) else F.lit(None).cast("double"),
-        "kurtosis": lambda c, t: F.kurtosis(c) if numeric(t) else F.lit(None).cast("double"),
-    }, table_stats={"n_rows": lambda: F.count(F.lit(1))})
+        "n_missing": (lambda c, t: f"count_if({c} IS NULL)", "bigint"),
+        "n_distinct": (lambda c, t: f"count(DISTINCT {c})", "bigint"),
+        "n_zero": (lambda c, t: f"count_if({c} = 0)" if numeric(t) else "NULL", "bigint"),
+        "skewness": (lambda c, t: f"skewness({c})" if numeric(t) else "NULL", "double"),
+        "kurtosis": (lambda c, t: f"kurtosis({c})" if numeric(t) else "NULL", "double"),
+    }, table_stats={"n_rows": "count(1)"})
     present = F.col("n_rows") - F.col("n_missing")
     return out.select(
         "table_name", "column_name", "n_rows", "n_missing",
@@ -421,13 +464,13 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------------------------- estimates
 
-def _sketch_input(c: Column, tname: str) -> Column:
-    """A value the HLL sketch accepts that is equal exactly when the cells are equal."""
+def _sketch_input(c: str, tname: str) -> str:
+    """SQL for a value the HLL sketch accepts that is equal exactly when the cells are equal."""
     if tname in ("bigint", "int", "string"):
         return c
-    if tname.startswith("array") or tname.startswith("struct") or tname.startswith("map"):
-        return F.to_json(c)
-    return c.cast("string")
+    if tname.startswith(("array", "struct", "map")):
+        return f"to_json({c})"
+    return f"CAST({c} AS STRING)"
 
 
 def approx_column_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
@@ -437,17 +480,18 @@ def approx_column_profile(tables: dict[str, DataFrame], lg_config_k: int = 14) -
     0.8% at the default) is a few kilobytes whatever the data volume, and
     sketches of partitions merge before anything is shuffled.
     """
-    return per_column_aggregate(tables, {
-        "approx_distinct": lambda c, t: F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, t), lg_config_k)), F.lit(0)).cast("double")})
+    return per_column_aggregate(tables, {"approx_distinct": (
+        lambda c, t: f"coalesce(hll_sketch_estimate(hll_sketch_agg({_sketch_input(c, t)}, {lg_config_k})), 0)",
+        "double")})
 
 
 def approx_quantiles(tables: dict[str, DataFrame], probs=(0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of double columns (rank error at most n / ``accuracy``)."""
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
+    p_sql = "array(" + ", ".join(repr(float(p)) for p in probs) + ")"
     out = per_column_aggregate(tables, {
-        "n": lambda c, t: F.count(c),
-        "_q": lambda c, t: F.percentile_approx(c, p_arr, accuracy),
+        "n": (lambda c, t: f"count({c})", "bigint"),
+        "_q": (lambda c, t: f"percentile_approx({c}, {p_sql}, {accuracy})", "array<double>"),
     }, types=("double",))
     return out.select("table_name", "column_name", F.posexplode(p_arr).alias("_i", "p"), "n", "_q") \
         .select("table_name", "column_name", "p", "n", F.col("_q")[F.col("_i")].alias("value"))
@@ -461,6 +505,6 @@ def approx_top_values(tables: dict[str, DataFrame], k: int = 10, tracked: int =
     ten-thousandths of the column's non-null values.
     """
     out = per_column_aggregate(tables, {
-        "_top": lambda c, t: F.call_function("approx_top_k", c, F.lit(k), F.lit(tracked))}, types=("string",))
+        "_top": (lambda c, t: f"approx_top_k({c}, {k}, {tracked})", None)}, types=("string",))
     return out.select("table_name", "column_name", F.explode("_top").alias("t")).select(
         "table_name", "column_name", F.col("t.item").alias("value"), F.col("t.count").cast("bigint").alias("est_n"))
