@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,23 +25,22 @@ def align_outer(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = KEYS,
     return left.join(right, cond, "full").select(*merged, *rest_l, *rest_r)
 
 
-def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
-    """Side-by-side combination of several feeds, equal to a fold of :func:`align_outer`.
+@dataclass(frozen=True)
+class FeedGroups:
+    """Feeds gathered per key: one row per key with one list of rows per feed."""
 
-    For a key with m_i rows in feed i the fold yields the product of
-    max(1, m_i) rows.  Here all feeds are unioned into one tagged layout and
-    grouped once by key (one shuffle, each feed computed once), each feed's
-    rows of the key are gathered as a list, and the lists are expanded into
-    their product with ``explode_outer`` (an empty list contributes one null
-    row, as a missing side of an outer join does).  A key's lists hold only
-    that key's rows, which the product has to materialize anyway.
-    ``null_safe`` keeps null key parts as their own key value; otherwise
-    rows with a null key part are matched by nothing and stay alone.
-    Feed metric column names must not clash.
+    groups: DataFrame
+    keys: tuple[str, ...]
+    metric_sets: tuple[tuple[str, ...], ...]
+
+
+def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> FeedGroups:
+    """Union the feeds into one tagged layout and gather each feed's rows per key (one shuffle).
+
+    ``null_safe`` keeps null key parts as their own key value; otherwise a
+    row with a null key part is matched by nothing and forms a group alone.
     """
-    if len(feeds) == 1:
-        return feeds[0]
-    metric_sets = [[c for c in f.columns if c not in keys] for f in feeds]
+    metric_sets = tuple(tuple(c for c in f.columns if c not in keys) for f in feeds)
     payload_types = [T.StructType([T.StructField(c, f.schema[c].dataType, True) for c in metrics])
                      for f, metrics in zip(feeds, metric_sets)]
     tagged = []
@@ -51,15 +51,39 @@ def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe:
     union = reduce(lambda a, b: a.unionByName(b), tagged)
     group_keys = list(keys)
     if not null_safe:
-        # A row with a null key part matches no other row: give it a key of its own.
         lone = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         union = union.withColumn("_lone", F.when(lone, F.monotonically_increasing_id()))
         group_keys.append("_lone")
-    lists = union.groupBy(*group_keys).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(len(feeds))])
-    out = lists
-    for j in range(len(feeds)):
-        out = out.withColumn(f"_f{j}", F.explode_outer(f"_l{j}")).drop(f"_l{j}")
-    return out.select(*keys, *[F.col(f"_f{j}.{c}").alias(c) for j, ms in enumerate(metric_sets) for c in ms])
+    groups = union.groupBy(*group_keys).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(len(feeds))])
+    return FeedGroups(groups.drop("_lone") if not null_safe else groups, tuple(keys), metric_sets)
+
+
+def expand_groups(groups: DataFrame, metric_sets: tuple[tuple[str, ...], ...], carry: list[str]) -> DataFrame:
+    """Every combination of one row per feed list (an empty list gives one null row).
+
+    A key whose lists hold m_0, m_1, ... rows yields the product of
+    max(1, m_j) rows: each list is exploded in turn (``explode_outer`` keeps
+    one null row for an empty list) and dropped once exploded.
+    """
+    out = groups
+    for j in range(len(metric_sets)):
+        out = out.withColumn(f"_p{j}", F.explode_outer(f"_l{j}")).drop(f"_l{j}")
+    return out.select(*carry, *[F.col(f"_p{j}.`{c}`").alias(c) for j, ms in enumerate(metric_sets) for c in ms])
+
+
+def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
+    """Side-by-side combination of several feeds, equal to a fold of :func:`align_outer`.
+
+    For a key with m_i rows in feed i the fold yields the product of
+    max(1, m_i) rows.  Here all feeds are unioned and grouped once by key
+    (one shuffle, each feed computed once) and the groups are expanded into
+    that product.  A key's lists hold only that key's rows, which the product
+    has to materialize anyway.  Feed metric column names must not clash.
+    """
+    if len(feeds) == 1:
+        return feeds[0]
+    grouped = group_feeds(feeds, keys, null_safe)
+    return expand_groups(grouped.groups, grouped.metric_sets, list(keys))
 
 
 def consolidate_unique(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS) -> DataFrame:

@@ -25,7 +25,7 @@ from shiftboard.functions import (
 )
 from shiftboard.operators.aggregate import CountSpec, guarded_count, guarded_count_if, guarded_sum
 from shiftboard.operators.broadcast import bounded_broadcast
-from shiftboard.operators.combine import align_outer, consolidate
+from shiftboard.operators.combine import align_outer, consolidate, expand_groups
 from shiftboard.operators.reshape import block_rows, select_blocks, title_matches, unpivot_days
 from shiftboard.sources.tables import read_table
 
@@ -285,13 +285,11 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
     names = list(labels.values())
     convert = {"calls_handled": integer_text, "mean_handling_s": duration_seconds,
                "mean_talk_s": duration_seconds, "calls_outbound": integer_text}
-    per_metric = [F.collect_list(F.when(F.col("metric") == m, F.struct(convert[m]("value").alias(m)))).alias(m)
-                  for m in names]
-    grouped = cells.groupBy("agent", "date").agg(*per_metric).where(F.size("calls_handled") > 0)
-    out = grouped.withColumn("calls_handled", F.explode("calls_handled"))
-    for m in names[1:]:
-        out = out.withColumn(m, F.explode_outer(m))
-    return out.select("date", "agent", *[F.col(f"{m}.{m}").alias(m) for m in FEED_COLUMNS["call_metrics"]])
+    per_metric = [F.collect_list(F.when(F.col("metric") == m, F.struct(convert[m]("value").alias(m)))).alias(f"_l{j}")
+                  for j, m in enumerate(names)]
+    grouped = cells.groupBy("agent", "date").agg(*per_metric).where(F.size("_l0") > 0)
+    out = expand_groups(grouped, tuple((m,) for m in names), ["date", "agent"])
+    return out.select("date", "agent", *FEED_COLUMNS["call_metrics"])
 
 
 # --------------------------------------------------------------------------- jobs

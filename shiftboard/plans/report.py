@@ -25,7 +25,7 @@ from shiftboard.functions import (
 )
 from shiftboard.operators.aggregate import guarded_count, guarded_count_if, guarded_sum
 from shiftboard.operators.broadcast import bounded_broadcast
-from shiftboard.operators.combine import consolidate, enrich_with_roster, restrict_to_logins
+from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_feeds, restrict_to_logins
 from shiftboard.plans import feeds as fd
 from shiftboard.sources.tables import read_tables
 
@@ -51,12 +51,20 @@ def sort_report(report: DataFrame) -> DataFrame:
 def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
     """Line the feeds up on (date, agent), translate logins to names and sort.
 
-    ``feeds`` maps feed names to feed DataFrames; ``roster`` is a roster snapshot.
+    ``feeds`` maps feed names to feed DataFrames; ``roster`` is a roster
+    snapshot.  Feed rows of logins the roster does not know are dropped
+    first (the name translation would drop them anyway).  The feeds are
+    gathered per key in one shuffle, the compact per-key groups are
+    translated through the roster, and the groups are then expanded into the
+    repeated-key products and sorted; the sort samples the expanded rows, so
+    keys with large products are spread over tasks by their real size.
     """
     logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct())
     parts = [restrict_to_logins(feeds[name], logins) for name in FEED_ORDER]
-    combined = consolidate(parts, null_safe=True)
-    return sort_report(enrich_with_roster(combined, roster)).select(*REPORT_COLUMNS)
+    grouped = group_feeds(parts, null_safe=True)
+    named = enrich_with_roster(grouped.groups, roster)
+    expanded = expand_groups(named, grouped.metric_sets, ["date", "agent", "team"])
+    return sort_report(expanded).select(*REPORT_COLUMNS)
 
 
 def agent_daily_report(tables: dict[str, DataFrame]) -> DataFrame:
