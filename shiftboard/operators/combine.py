@@ -47,13 +47,16 @@ def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe:
     for i, (f, metrics) in enumerate(zip(feeds, metric_sets)):
         payload = [F.lit(None).cast(payload_types[j]).alias(f"_f{j}") for j in range(len(feeds))]
         payload[i] = F.struct(*[F.col(c) for c in metrics]).cast(payload_types[i]).alias(f"_f{i}")
-        tagged.append(f.select(*keys, *payload))
+        extra = []
+        if not null_safe:
+            # A row with a null key part matches no row of another feed: it gets a group of
+            # its own feed, spread by a hash of its content (equal rows may share a group,
+            # which expands to the same rows).
+            lone = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+            extra = [F.when(lone, F.xxhash64(F.lit(i), *[F.col(c) for c in f.columns])).alias("_lone")]
+        tagged.append(f.select(*keys, *payload, *extra))
     union = reduce(lambda a, b: a.unionByName(b), tagged)
-    group_keys = list(keys)
-    if not null_safe:
-        lone = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        union = union.withColumn("_lone", F.when(lone, F.monotonically_increasing_id()))
-        group_keys.append("_lone")
+    group_keys = list(keys) + ([] if null_safe else ["_lone"])
     groups = union.groupBy(*group_keys).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(len(feeds))])
     return FeedGroups(groups.drop("_lone") if not null_safe else groups, tuple(keys), metric_sets)
 
