@@ -345,3 +345,21 @@ FROM (SELECT *, CASE WHEN regexp_full_match(header[p], '[0-9]+')
       FROM (SELECT *, unnest(range(1, len(header) + 1)) AS p FROM rows_ WHERE header[1] IS NOT NULL
                                                                      AND row_no <> first_row))
 WHERE date IS NOT NULL"""
+
+
+def late_export_rows_sql() -> str:
+    parts = []
+    for t, c in DATE_COLUMNS.items():
+        if t == "timesheet":
+            day = (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')"
+                   f" THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END")
+        else:
+            day = f"CAST({c} AS DATE)"
+        fm = ("CASE WHEN regexp_matches(source_file, '/[0-9]{4}-[0-9]{2}/') THEN "
+              "CAST(regexp_extract(source_file, '/([0-9]{4}-[0-9]{2})/', 1) || '-01' AS DATE) END")
+        parts.append(f"""SELECT {_lit(t)} AS table_name, source_file, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE m < f) AS BIGINT) AS late_rows,
+  CAST(count(*) FILTER (WHERE m > f) AS BIGINT) AS ahead_rows,
+  CAST(count(*) FILTER (WHERE m IS NULL) AS BIGINT) AS undated_rows
+FROM (SELECT source_file, date_trunc('month', {day}) AS m, {fm} AS f FROM {t}) GROUP BY source_file""")
+    return _union(parts)

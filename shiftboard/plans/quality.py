@@ -239,3 +239,33 @@ def call_grid_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_grid_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return call_grid_long(read_table(spark, tables_dir, "call_grid"))
+
+
+def late_export_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and export file, rows dated in an earlier month than the file, in a later one, or undated.
+
+    Exports are monthly files named ``.../YYYY-MM/<workbook>``; rows of an
+    earlier month arriving in a later file are late re-exports that change
+    past days, and rows dated after the file's month are usually mistyped
+    years.  Files whose path carries no month count every dated row as neither.
+    """
+    frames = []
+    for t, column in DATE_COLUMNS.items():
+        df = tables[t]
+        day = text_date(column) if t == "timesheet" else F.col(column).cast("date")
+        file_month = F.to_date(F.concat(F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2})/", 1), F.lit("-01")),
+                               "yyyy-MM-dd")
+        file_month = F.when(F.col("source_file").rlike(r"/[0-9]{4}-[0-9]{2}/"), file_month)
+        row_month = F.trunc(day, "month")
+        frames.append(df.select(F.lit(t).alias("table_name"), "source_file", row_month.alias("_m"),
+                                file_month.alias("_f"))
+                      .groupBy("table_name", "source_file").agg(
+                          F.count(F.lit(1)).alias("n_rows"),
+                          F.count_if(F.col("_m") < F.col("_f")).alias("late_rows"),
+                          F.count_if(F.col("_m") > F.col("_f")).alias("ahead_rows"),
+                          F.count_if(F.col("_m").isNull()).alias("undated_rows")))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def late_export_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_export_rows(read_tables(spark, tables_dir, tuple(DATE_COLUMNS)))
