@@ -363,3 +363,34 @@ def late_export_rows_sql() -> str:
   CAST(count(*) FILTER (WHERE m IS NULL) AS BIGINT) AS undated_rows
 FROM (SELECT source_file, date_trunc('month', {day}) AS m, {fm} AS f FROM {t}) GROUP BY source_file""")
     return _union(parts)
+
+
+# The statements, one constant per report.
+TABLE_SHAPE_SQL = table_shape_sql()
+COLUMN_INFO_SQL = column_info_sql()
+NULL_COUNTS_SQL = null_counts_sql()
+ROWS_WITH_NULLS_SQL = rows_with_nulls_sql()
+DUPLICATE_ROW_COUNT_SQL = duplicate_row_count_sql()
+DUPLICATE_VALUE_COUNTS_SQL = duplicate_value_counts_sql()
+DESCRIBE_COLUMNS_SQL = describe_columns_sql()
+DESCRIBE_DATES_SQL = describe_dates_sql()
+VALUE_FREQUENCIES_SQL = value_frequencies_sql()
+NUMERIC_HISTOGRAMS_SQL = numeric_histograms_sql()
+PEARSON_CORRELATIONS_SQL = pearson_correlations_sql()
+SPEARMAN_CORRELATIONS_SQL = spearman_correlations_sql()
+CRAMERS_V_SQL = cramers_v_sql()
+COLUMN_PROFILE_SQL = column_profile_sql()
+MOJIBAKE_SCAN_SQL = mojibake_scan_sql()
+NULL_TOKEN_CELLS_SQL = null_token_cells_sql()
+UNPARSED_DATES_SQL = unparsed_dates_sql()
+UNMATCHED_FEED_AGENTS_SQL = unmatched_feed_agents_sql()
+ROSTER_KEY_CONFLICTS_SQL = roster_key_conflicts_sql()
+MAIL_DUPLICATE_TICKET_COUNT_SQL = mail_duplicate_ticket_count_sql()
+MAIL_DUPLICATE_TICKETS_SQL = mail_duplicate_tickets_sql()
+DUPLICATE_TICKET_SAMPLE_SQL = duplicate_ticket_sample_sql()
+TIMESHEET_HEAD_SQL = timesheet_head_sql()
+TIMESHEET_TAIL_SQL = timesheet_tail_sql()
+CSAT_ORIGIN_REPAIR_SQL = csat_origin_repair_sql()
+CALL_GRID_BLOCKS_SQL = call_grid_blocks_sql()
+CALL_GRID_LONG_SQL = call_grid_long_sql()
+LATE_EXPORT_ROWS_SQL = late_export_rows_sql()
