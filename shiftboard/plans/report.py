@@ -55,16 +55,22 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFra
     snapshot.  Feed rows of logins the roster does not know are dropped
     first (the name translation would drop them anyway).  The feeds are
     gathered per key in one shuffle, the compact per-key groups are
-    translated through the roster, and the groups are then expanded into the
-    repeated-key products and sorted; the sort samples the expanded rows, so
-    keys with large products are spread over tasks by their real size.
+    translated through the roster and sorted, and only then expanded into
+    the repeated-key products, so the global sort moves one row per key
+    instead of every product row.
     """
     logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct())
     parts = [restrict_to_logins(feeds[name], logins) for name in FEED_ORDER]
     grouped = group_feeds(parts, null_safe=True)
     named = enrich_with_roster(grouped.groups, roster)
-    expanded = expand_groups(named, grouped.metric_sets, ["date", "agent", "team"])
-    return sort_report(expanded).select(*REPORT_COLUMNS)
+    # Sort the compact per-key groups, not the expanded rows: an explicit range
+    # partitioning keeps the configured task count (byte-based coalescing would
+    # squeeze the small groups, and so the whole expansion, into a few tasks),
+    # and the expansion keeps the order within and across partitions.
+    tasks = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("agent").asc_nulls_last(), F.col("date").asc_nulls_last()]
+    ordered = named.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return expand_groups(ordered, grouped.metric_sets, ["date", "agent", "team"]).select(*REPORT_COLUMNS)
 
 
 def agent_daily_report(tables: dict[str, DataFrame]) -> DataFrame:
