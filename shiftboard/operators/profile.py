@@ -382,7 +382,10 @@ def spearman_correlations(tables: dict[str, DataFrame]) -> DataFrame | None:
 
 def ranks_from_counts(counts: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Ranks of values already counted per distinct value (column ``n_value``); see :func:`value_ranks`."""
-    ranged = counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    # An explicit partition count: the partition ids below must be the same in
+    # both branches that read these ranges, so they may not be coalesced at run time.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(tasks, *keys, value).withColumn("_pid", F.spark_partition_id())
     totals = ranged.groupBy("_pid", *keys).agg(F.sum("n_value").alias("_slice"))
     before_slice = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_slice").over(before_slice), F.lit(0)).alias("_offset"))
