@@ -68,3 +68,18 @@ class CountSpec:
 
 def daily_count(df: DataFrame, spec: CountSpec) -> DataFrame:
     return spec.apply(df)
+
+
+def pivot_counts(df: DataFrame, keys: list[str], column: str, values: dict[str, str],
+                 total: str | None = "total") -> DataFrame:
+    """Rows per key and label, one output column per wanted label (0 when absent), plus a total.
+
+    ``values`` maps an output column to the label counted in ``column``; the
+    total counts every row of the key, labels not listed and nulls included.
+    Fixed labels are counted in one aggregation, so no pivot value discovery
+    pass is needed.
+    """
+    aggs = [F.count_if(F.col(column) == F.lit(label)).alias(name) for name, label in values.items()]
+    if total:
+        aggs.append(F.count(F.lit(1)).alias(total))
+    return df.groupBy(*keys).agg(*aggs)

@@ -121,3 +121,13 @@ def enrich_with_roster(feed: DataFrame, roster: DataFrame, agent: str = "agent")
     joined = feed.join(r, feed[agent] == r["_login"], "inner")
     cols = [F.col("_name").alias(agent) if c == agent else feed[c] for c in feed.columns]
     return joined.select(*cols, F.col("_team").alias("team"))
+
+
+def name_to_login(rows: DataFrame, roster: DataFrame, name: str = "_name", agent: str = "agent") -> DataFrame:
+    """Replace an attendance name by the login of every roster row carrying that name.
+
+    ``roster`` is a roster snapshot; k rows with the name give k rows, and
+    unknown or null names are dropped.
+    """
+    names = bounded_broadcast(roster.select(F.col("name").alias(name), F.col("login").alias(agent)))
+    return rows.join(names, name, "inner").drop(name)

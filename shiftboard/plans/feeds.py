@@ -23,9 +23,10 @@ from shiftboard.functions import (
     any_active, duration_seconds, first_token, integer_text, is_present, norm_key, repair_mojibake, row_total,
     strip_text, text_date, to_day,
 )
-from shiftboard.operators.aggregate import CountSpec, guarded_count, guarded_count_if, guarded_sum
+from shiftboard.operators.aggregate import CountSpec, guarded_count, guarded_count_if, guarded_sum, pivot_counts
+from shiftboard.operators.cleaning import drop_inactive_rows, fill_when_active, fill_zero, filter_prefix
 from shiftboard.operators.broadcast import bounded_broadcast
-from shiftboard.operators.combine import align_outer, consolidate, expand_groups
+from shiftboard.operators.combine import align_outer, consolidate, expand_groups, name_to_login
 from shiftboard.operators.reshape import block_rows, select_blocks, title_matches, unpivot_days
 from shiftboard.sources.tables import read_table
 
@@ -85,16 +86,10 @@ def production_hours(timesheet: DataFrame, roster: DataFrame) -> DataFrame:
     matched against every roster entry's name (k entries give k rows); rows
     whose name is unknown are dropped.  ``roster`` is a roster snapshot.
     """
-    h = [F.col(c) for c in HOURS]
     undated = F.col("work_date").isNull() | (F.col("work_date") == "0")
-    kept = timesheet.where(~(undated & ~any_active(*h)))
-    total = row_total(*h)
-    filled = kept.select(
-        text_date("work_date").alias("date"),
-        norm_key("pseudo").alias("_name"),
-        *[F.when(total > 0, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c) for c in HOURS])
-    names = bounded_broadcast(roster.select(F.col("name").alias("_name"), F.col("login").alias("agent")))
-    return filled.join(names, "_name", "inner").select("date", "agent", *HOURS)
+    kept = fill_when_active(drop_inactive_rows(timesheet, list(HOURS), also_empty=undated), list(HOURS))
+    shaped = kept.select(text_date("work_date").alias("date"), norm_key("pseudo").alias("_name"), *HOURS)
+    return name_to_login(shaped, roster).select("date", "agent", *HOURS)
 
 
 # --------------------------------------------------------------------------- activity tallies
@@ -145,7 +140,7 @@ def mail_volume(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFram
     metrics = FEED_COLUMNS["mail_volume"]
     # Dates and agents are never null here (null keys are dropped before
     # counting), so plain key equality is enough.
-    return consolidate(mail_counts(mail_messages, archived_mails), null_safe=False).fillna(0, subset=list(metrics))
+    return fill_zero(consolidate(mail_counts(mail_messages, archived_mails), null_safe=False), list(metrics))
 
 
 def mail_volume_rows(mail_messages: DataFrame, archived_mails: DataFrame) -> DataFrame:
@@ -233,9 +228,7 @@ def closed_case_counts(closed_cases: DataFrame, raw_agent: bool = True) -> DataF
             .select(to_day("closed_at").alias("date"), agent.alias("agent"), status.alias("_status")))
     if not raw_agent:
         rows = rows.where(F.col("agent").isNotNull())
-    out = rows.groupBy("date", "agent").agg(
-        *[F.count_if(F.col("_status") == s).alias(name) for name, s in CASE_STATUSES.items()],
-        F.count(F.lit(1)).alias("cases_total"))
+    out = pivot_counts(rows, ["date", "agent"], "_status", CASE_STATUSES, total="cases_total")
     return out.withColumn("agent", norm_key("agent")) if raw_agent else out
 
 
@@ -250,8 +243,8 @@ def call_cells(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) -> Da
     chosen = select_blocks(block_rows(call_grid), labels)
     cells = unpivot_days(chosen)
     agent = first_token("label")
-    return (cells.withColumn("agent", agent).where(F.col("agent").startswith(LOGIN_PREFIX))
-            .select("source_file", "metric", "row_no", "agent", "date", "value"))
+    return filter_prefix(cells.withColumn("agent", agent), "agent", LOGIN_PREFIX).select(
+        "source_file", "metric", "row_no", "agent", "date", "value")
 
 
 def missing_call_blocks(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) -> DataFrame:
