@@ -39,20 +39,28 @@ def build_session(master: str | None = None, app_name: str = "shiftboard", shuff
     return builder.getOrCreate()
 
 
+# Folders chosen for local-mode sessions that name no shared folder, per application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for staged tables and checkpoints.
 
     It is read from ``spark.checkpoint.dir``.  Only a local-mode session, where
-    every task runs on this machine, may fall back to a fresh folder of its own.
+    every task runs on this machine, may fall back to a fresh folder of its
+    own when the setting is absent.  Reliable checkpoints are written there.
     """
+    sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by the cluster")
-        value = tempfile.mkdtemp(prefix="shiftboard-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+        value = _LOCAL_FALLBACK.get(sc.applicationId)
+        if value is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by the cluster")
+            value = tempfile.mkdtemp(prefix="shiftboard-")
+            _LOCAL_FALLBACK[sc.applicationId] = value
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
