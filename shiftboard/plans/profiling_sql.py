@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the profiling and data-quality jobs.
+"""Independent SQL statements (DuckDB) of what the profiling and data-quality jobs return.
 
 The statements are built from the declared column types of the raw tables,
 one branch per table or column, and state each result independently of the

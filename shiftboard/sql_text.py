@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs as an independent statement of their results.
+"""SQL statements kept beside the jobs as an independent statement of their results.
 
 The ``.sql`` files are written for DuckDB over the raw tables registered as
 views under their own names.  ``{ws}`` stands for the set of Unicode white-space
