@@ -110,24 +110,25 @@ def restrict_to_logins(feed: DataFrame, logins: DataFrame, agent: str = "agent")
     return feed.join(logins, feed[agent] == logins["login"], "left_semi")
 
 
-def enrich_with_roster(feed: DataFrame, roster: DataFrame, agent: str = "agent") -> DataFrame:
+def enrich_with_roster(feed: DataFrame, roster: DataFrame, agent: str = "agent", small: bool | None = None) -> DataFrame:
     """Replace the login by the attendance name and add the team.
 
     Every roster row whose login equals the agent matches (k matches give k
     rows); agents absent from the roster, and null agents, are dropped.
     """
     r = bounded_broadcast(roster.select(F.col("login").alias("_login"), F.col("name").alias("_name"),
-                                        F.col("team").alias("_team")))
+                                        F.col("team").alias("_team")), small=small)
     joined = feed.join(r, feed[agent] == r["_login"], "inner")
     cols = [F.col("_name").alias(agent) if c == agent else feed[c] for c in feed.columns]
     return joined.select(*cols, F.col("_team").alias("team"))
 
 
-def name_to_login(rows: DataFrame, roster: DataFrame, name: str = "_name", agent: str = "agent") -> DataFrame:
+def name_to_login(rows: DataFrame, roster: DataFrame, name: str = "_name", agent: str = "agent",
+                  small: bool | None = None) -> DataFrame:
     """Replace an attendance name by the login of every roster row carrying that name.
 
     ``roster`` is a roster snapshot; k rows with the name give k rows, and
     unknown or null names are dropped.
     """
-    names = bounded_broadcast(roster.select(F.col("name").alias(name), F.col("login").alias(agent)))
+    names = bounded_broadcast(roster.select(F.col("name").alias(name), F.col("login").alias(agent)), small=small)
     return rows.join(names, name, "inner").drop(name)

@@ -77,7 +77,7 @@ def roster_snapshot(roster: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- hours sheet
 
-def production_hours(timesheet: DataFrame, roster: DataFrame) -> DataFrame:
+def production_hours(timesheet: DataFrame, roster: DataFrame, small_roster: bool | None = None) -> DataFrame:
     """Worked hours per sheet row, keyed by the login the attendance name maps to.
 
     A row is empty, and dropped, when its date cell is blank or '0' and no
@@ -89,7 +89,7 @@ def production_hours(timesheet: DataFrame, roster: DataFrame) -> DataFrame:
     undated = F.col("work_date").isNull() | (F.col("work_date") == "0")
     kept = fill_when_active(drop_inactive_rows(timesheet, list(HOURS), also_empty=undated), list(HOURS))
     shaped = kept.select(text_date("work_date").alias("date"), norm_key("pseudo").alias("_name"), *HOURS)
-    return name_to_login(shaped, roster).select("date", "agent", *HOURS)
+    return name_to_login(shaped, roster, small=small_roster).select("date", "agent", *HOURS)
 
 
 # --------------------------------------------------------------------------- activity tallies

@@ -24,7 +24,7 @@ from shiftboard.functions import (
     any_active, is_present, norm_key, repair_mojibake, row_total, strip_text, text_date, to_day,
 )
 from shiftboard.operators.aggregate import guarded_count, guarded_count_if, guarded_sum
-from shiftboard.operators.broadcast import bounded_broadcast
+from shiftboard.operators.broadcast import bounded_broadcast, fits_broadcast
 from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_feeds, restrict_to_logins
 from shiftboard.plans import feeds as fd
 from shiftboard.sources.tables import read_tables
@@ -48,7 +48,7 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("agent").asc_nulls_last(), F.col("date").asc_nulls_last())
 
 
-def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFrame:
+def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame, small_roster: bool | None = None) -> DataFrame:
     """Line the feeds up on (date, agent), translate logins to names and sort.
 
     ``feeds`` maps feed names to feed DataFrames; ``roster`` is a roster
@@ -59,10 +59,12 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFra
     the repeated-key products, so the global sort moves one row per key
     instead of every product row.
     """
-    logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct())
+    if small_roster is None:
+        small_roster = fits_broadcast(roster)
+    logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct(), small=small_roster)
     parts = [restrict_to_logins(feeds[name], logins) for name in FEED_ORDER]
     grouped = group_feeds(parts, null_safe=True)
-    named = enrich_with_roster(grouped.groups, roster)
+    named = enrich_with_roster(grouped.groups, roster, small=small_roster)
     # Sort the compact per-key groups, not the expanded rows: an explicit range
     # partitioning keeps the configured task count (byte-based coalescing would
     # squeeze the small groups, and so the whole expansion, into a few tasks),
@@ -76,14 +78,15 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame) -> DataFra
 def agent_daily_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The default daily report from the raw tables."""
     roster = fd.roster_snapshot(tables["roster"])
-    logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct())
+    small = fits_broadcast(roster)
+    logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct(), small=small)
     restrict = lambda df: restrict_to_logins(df, logins)
     activity = fd.activity_tally(restrict(fd.tally_ba(tables["voucher_requests"])),
                                  restrict(fd.tally_bo(tables["backoffice_tally"])),
                                  restrict(fd.tally_pdd(tables["order_tally"])),
                                  restrict(fd.tally_rs(tables["request_tally"])))
     feeds = {
-        "production_hours": fd.production_hours(tables["timesheet"], roster),
+        "production_hours": fd.production_hours(tables["timesheet"], roster, small_roster=small),
         "activity_tally": activity,
         "mail_volume": fd.mail_volume(tables["mail_messages"], tables["archived_mails"]),
         "csat_scores": fd.csat_scores(tables["csat_surveys"]),
@@ -91,7 +94,7 @@ def agent_daily_report(tables: dict[str, DataFrame]) -> DataFrame:
         "closed_case_counts": fd.closed_case_counts(tables["closed_cases"]),
         "call_metrics": fd.call_metrics(tables["call_grid"]),
     }
-    return report_from_feeds(feeds, roster)
+    return report_from_feeds(feeds, roster, small_roster=small)
 
 
 def agent_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +152,8 @@ def _prepared(df: DataFrame, src: str, **cols: Column) -> DataFrame:
     return df.select(*out)
 
 
-def canonical_source_rows(tables: dict[str, DataFrame], roster_names: DataFrame) -> DataFrame:
+def canonical_source_rows(tables: dict[str, DataFrame], roster_names: DataFrame,
+                          small_roster: bool | None = None) -> DataFrame:
     """All activity rows of all sources, keyed by (date, normalized login), in one layout."""
     t = tables
     h = [F.col(c) for c in fd.HOURS]
@@ -159,7 +163,7 @@ def canonical_source_rows(tables: dict[str, DataFrame], roster_names: DataFrame)
     hours_rows = hours_rows.select(
         "source_file", text_date("work_date").alias("date"), norm_key("pseudo").alias("_name"),
         *[F.when(total > 0, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c) for c in fd.HOURS])
-    hours_rows = hours_rows.join(bounded_broadcast(roster_names), "_name", "inner")
+    hours_rows = hours_rows.join(bounded_broadcast(roster_names, small=small_roster), "_name", "inner")
     parts = [
         _prepared(hours_rows, "hours", date=F.col("date"), agent=F.col("agent"),
                   hours_fr=F.col("hours_fr"), hours_befr=F.col("hours_befr"), hours_other=F.col("hours_other")),
@@ -286,7 +290,7 @@ def unique_call_metrics(call_grid: DataFrame, logins: DataFrame) -> tuple[DataFr
 
 
 def assemble_canonical(metrics: DataFrame, unique_calls: DataFrame, roster: DataFrame,
-                       keep_login: bool = False) -> DataFrame:
+                       keep_login: bool = False, small_roster: bool | None = None) -> DataFrame:
     """Join the per-key metrics with the unique call rows and translate logins through the roster."""
     report_keys = ["date", "agent"]
     joined = metrics.join(unique_calls, [metrics[k].eqNullSafe(unique_calls[k]) for k in report_keys], "full")
@@ -295,18 +299,19 @@ def assemble_canonical(metrics: DataFrame, unique_calls: DataFrame, roster: Data
                              *[unique_calls[c] for c in fd.FEED_COLUMNS["call_metrics"]])
     if keep_login:
         combined = combined.withColumn("login", F.col("agent"))
-    named = enrich_with_roster(combined, roster)
+    named = enrich_with_roster(combined, roster, small=small_roster)
     return named.select(*REPORT_COLUMNS, *(["login"] if keep_login else []))
 
 
 def canonical_report_parts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The canonical report and its two side tables of rejected rows."""
     roster = fd.roster_snapshot(tables["roster"])
+    small = fits_broadcast(roster)
     good_roster = unique_roster(roster)
-    logins = bounded_broadcast(good_roster.select("login"))
-    rows = restrict_to_logins(canonical_source_rows(tables, roster_names(roster)), logins)
+    logins = bounded_broadcast(good_roster.select("login"), small=small)
+    rows = restrict_to_logins(canonical_source_rows(tables, roster_names(roster), small_roster=small), logins)
     unique_calls, repeated_calls = unique_call_metrics(tables["call_grid"], logins)
-    report = sort_report(assemble_canonical(canonical_metrics(rows), unique_calls, good_roster))
+    report = sort_report(assemble_canonical(canonical_metrics(rows), unique_calls, good_roster, small_roster=small))
     return {
         "report": report,
         "rejected_roster": roster.join(roster_conflicts(roster).select("login"), "login", "left_semi"),
