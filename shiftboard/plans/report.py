@@ -303,15 +303,24 @@ def assemble_canonical(metrics: DataFrame, unique_calls: DataFrame, roster: Data
     return named.select(*REPORT_COLUMNS, *(["login"] if keep_login else []))
 
 
-def canonical_report_parts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The canonical report and its two side tables of rejected rows."""
+def canonical_report_parts(tables: dict[str, DataFrame], keep_login: bool = False,
+                           sort: bool = True) -> dict[str, DataFrame]:
+    """The canonical report and its two side tables of rejected rows.
+
+    ``keep_login`` adds the roster login beside the attendance name; ``sort``
+    orders the report by name and date (a global sort, so leave it off when
+    the report is aggregated further).
+    """
     roster = fd.roster_snapshot(tables["roster"])
     small = fits_broadcast(roster)
     good_roster = unique_roster(roster)
     logins = bounded_broadcast(good_roster.select("login"), small=small)
     rows = restrict_to_logins(canonical_source_rows(tables, roster_names(roster), small_roster=small), logins)
     unique_calls, repeated_calls = unique_call_metrics(tables["call_grid"], logins)
-    report = sort_report(assemble_canonical(canonical_metrics(rows), unique_calls, good_roster, small_roster=small))
+    report = assemble_canonical(canonical_metrics(rows), unique_calls, good_roster, keep_login=keep_login,
+                                small_roster=small)
+    if sort:
+        report = sort_report(report)
     return {
         "report": report,
         "rejected_roster": roster.join(roster_conflicts(roster).select("login"), "login", "left_semi"),
@@ -343,3 +352,49 @@ def rostered_mail_volume(mail: DataFrame, roster: DataFrame) -> DataFrame:
 
 def rostered_mail_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rostered_mail_volume(fd.mail_volume_job(spark, tables_dir), fd.roster_snapshot_job(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- monthly summary
+
+# Call blocks that hold per-day means; the monthly value weights each day by its handled calls.
+MEAN_CALL_METRICS = ("mean_handling_s", "mean_talk_s")
+SUMMED_METRICS: tuple[str, ...] = tuple(c for c in METRICS if c not in MEAN_CALL_METRICS)
+MONTHLY_COLUMNS: tuple[str, ...] = ("month", "login", "agent", "team", "active_days") + METRICS
+
+
+def monthly_summary(daily: DataFrame) -> DataFrame:
+    """Roll a canonical daily report carrying ``login`` up to one row per (month, login).
+
+    ``month`` is the first day of the calendar month; undated report rows form
+    a month of their own (null) so no activity is lost. ``active_days`` counts
+    the dated report rows, which are distinct days since the canonical report
+    has one row per (date, login). Counts, hours, score sums and call counts
+    are summed (null when every day is null). The two per-day mean durations
+    become means weighted by the day's handled calls, over the days that have
+    both; null when those days handled no call. Every aggregate is additive,
+    so Spark combines partial results before the shuffle on (month, login).
+    """
+    handled = F.col("calls_handled")
+    aggs = [F.count("date").alias("active_days")]
+    aggs += [F.sum(c).alias(c) for c in SUMMED_METRICS]
+    for c in MEAN_CALL_METRICS:
+        both = F.col(c).isNotNull() & handled.isNotNull()
+        aggs += [F.sum(F.when(both, F.col(c) * handled)).alias(f"_{c}_w"),
+                 F.sum(F.when(both, handled)).alias(f"_{c}_n")]
+    grouped = daily.groupBy(F.trunc("date", "month").alias("month"), "login", "agent", "team").agg(*aggs)
+    means = {c: F.when(F.col(f"_{c}_n") > 0, F.col(f"_{c}_w") / F.col(f"_{c}_n")).alias(c)
+             for c in MEAN_CALL_METRICS}
+    out = grouped.select("month", "login", "agent", "team", "active_days",
+                         *[means.get(c, F.col(c)) for c in METRICS])
+    return out.orderBy(F.col("login").asc_nulls_last(), F.col("month").asc_nulls_last())
+
+
+def agent_monthly_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Monthly totals per rostered login, from the canonical daily report."""
+    return monthly_summary(canonical_report_parts(tables, keep_login=True, sort=False)["report"])
+
+
+def agent_monthly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = read_tables(spark, tables_dir, REPORT_TABLES)
+    fd.check_call_blocks(tables["call_grid"])
+    return agent_monthly_summary(tables)
