@@ -59,7 +59,7 @@ def solve_packing(counts: np.ndarray, capacity: int, rounds: int = 40, rate: flo
     pieces left allows.  Lengths that lag behind the others then gain weight.
     Rounding keeps whole uses of the fuller combinations; what is left is packed
     longest first, each time with the longest piece that still fits.  Of several
-    bounds for fullness the one that needs the fewest sequences is taken.  The
+    ways to round, the one that needs the fewest sequences is taken.  The
     number of combinations depends on rounds and capacity, not on the number of
     pieces.
     """
@@ -83,15 +83,15 @@ def solve_packing(counts: np.ndarray, capacity: int, rounds: int = 40, rate: flo
                     for x, n in parts.items():
                         share[x] -= times * n
                         left[x] -= times * n
-    rounded = (_round(used, counts, capacity, capacity - int(slack * capacity)) for slack in (0, 0.001, 0.01, 1))
+    rounded = (_round(used, counts, capacity, capacity - int(slack * capacity), more) for slack in (0, 0.01, 1) for more in (0, 1))
     return sorted(min(rounded, key=lambda x: sum(x.values())).items(), reverse=True)
 
 
-def _round(used: Counter, counts: np.ndarray, capacity: int, least: int) -> Counter:
-    """Whole uses of combinations with ``least`` tokens or more, then one more of each whose pieces are there, then the rest."""
+def _round(used: Counter, counts: np.ndarray, capacity: int, least: int, more: int) -> Counter:
+    """Whole uses of combinations with ``least`` tokens or more, then ``more`` of each whose pieces are there, then the rest."""
     rest, chosen = counts.astype(np.int64), Counter()
     order = sorted((x for x in used if sum(x) >= least), key=lambda x: (-used[x], x))
-    for combination, times in [(x, int(used[x])) for x in order] + [(x, 1) for x in order]:
+    for combination, times in [(x, int(used[x])) for x in order] + [(x, more) for x in order]:
         parts = Counter(combination)
         times = min(times, *(int(rest[x]) // n for x, n in parts.items()))
         if times > 0:
