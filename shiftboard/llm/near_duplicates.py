@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftboard.llm.arrow_text import mix, shingle_texts
+from shiftboard.llm.key_filter import among
 from shiftboard.session import fresh_dir
 
 
@@ -136,10 +137,11 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
         tried = members.join(heads, "band").where("node != head").select("band", "node", "leads", "head")
         pairs = stored(tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct(), f"pairs-{turn}")
         names = texts.select("node", "doc_id", "digest")
-        sides = docs.withColumn("digest", F.md5("text"))
-        pairs = pairs.join(names, "node").join(sides, ["doc_id", "digest"]).select("head", "node", "text")
-        pairs = pairs.join(names.withColumnRenamed("node", "head"), "head").join(sides.withColumnRenamed("text", "other"), ["doc_id", "digest"])
-        near = stored(pairs.select("head", "node", "text", "other").mapInArrow(lambda x: _similar(x, threshold), "head long, node long").distinct(), f"links-{turn}")
+        named = stored(pairs.join(names, "node").join(names.toDF("head", "other_id", "other_digest"), "head"), f"named-{turn}")
+        # Only texts that are in a pair are shuffled.
+        sides = among(docs, named.select("doc_id").union(named.select("other_id")), "doc_id").where("maybe").select("doc_id", F.md5("text").alias("digest"), "text")
+        both = named.join(sides, ["doc_id", "digest"]).join(sides.toDF("other_id", "other_digest", "other"), ["other_id", "other_digest"])
+        near = stored(both.select("head", "node", "text", "other").mapInArrow(lambda x: _similar(x, threshold), "head long, node long").distinct(), f"links-{turn}")
         found.append(near)
         linked = near.select(F.explode(F.array("head", "node")).alias("node")).distinct()
         open_ = members.where("NOT leads").join(linked, "node", "left_anti").select("node", "band")

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shiftboard.llm.arrow_text import text_buffer
+from shiftboard.llm.key_filter import among
 from shiftboard.session import fresh_dir
 
 _ANCHOR = 128
@@ -130,19 +131,6 @@ def _shorter(batches: Iterator[pa.RecordBatch], depth: int, width: int) -> Itera
                 ["doc_id", "text_key", "begin", "n", "lead", "anchor", "content", "open"])
 
 
-def _among(rows: DataFrame, keys: DataFrame, name: str, bits: int = 23) -> DataFrame:
-    """Add ``maybe``: false for rows whose value surely isn't among the keys.
-
-    The keys are marked in a bitmap of fixed size, which can thus be broadcast
-    however many there are; rows it rules out need no shuffle.
-    """
-    place = F.pmod(F.xxhash64(name), F.lit(1 << bits))
-    marks = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("marks"))
-    found = rows.withColumn("place", place).withColumn("word", F.shiftright("place", 6)).join(F.broadcast(marks), "word", "left")
-    return found.withColumn("maybe", F.expr("coalesce(getbit(marks, cast(place & 63 as int)) = 1, false)")).drop("word", "place", "marks")
-
-
 def find_repeated_passages(docs: DataFrame, depth: int = 400, widths: tuple[int, ...] = (16, 1)) -> DataFrame:
     """Byte spans (doc_id, text_key, begin, end) that together cover every ``depth``-byte string occurring more than once.
 
@@ -165,7 +153,7 @@ def find_repeated_passages(docs: DataFrame, depth: int = 400, widths: tuple[int,
     for width in (*widths, 0):
         level = f"to-{width}"
         anchors = stored(runs.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") == F.max("content")).alias("equal")).where("times > 1").drop("times"), f"anchors-{level}")
-        again = stored(_among(runs, anchors, "anchor").where("maybe").drop("maybe").join(anchors, "anchor"), f"again-{level}")
+        again = stored(among(runs, anchors, "anchor").where("maybe").drop("maybe").join(anchors, "anchor"), f"again-{level}")
         # One of several equal runs stays to be compared with those that only resemble it.
         rest = F.struct("doc_id", "text_key", "begin", "n", "lead", "open")
         contents = stored(again.where("NOT equal").groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(rest).alias("one")), f"contents-{level}")
@@ -175,7 +163,7 @@ def find_repeated_passages(docs: DataFrame, depth: int = 400, widths: tuple[int,
             left = contents.select("one.*", "times").withColumn("open", F.expr("open AND times = 1")).groupBy("doc_id", "text_key").agg(
                 F.collect_list(F.struct("begin", "n", "lead", "open")).alias("runs"))
             left = stored(left, f"left-{level}")
-            some = _among(texts, left, "doc_id").where("maybe").drop("maybe").join(left, ["doc_id", "text_key"])
+            some = among(texts, left, "doc_id").where("maybe").drop("maybe").join(left, ["doc_id", "text_key"])
             runs = stored(some.select("doc_id", "text_key", "text", "runs").mapInArrow(lambda x, width=width: _shorter(x, depth, width), kind + ", open boolean"), f"runs-{level}")
     return stored(reduce(DataFrame.union, found), "spans")
 
@@ -205,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, depth: int = 400) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = _among(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), spans, "doc_id")
+    rows = among(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), spans, "doc_id")
     # Only documents that may have spans are shuffled.
     rows = rows.where("maybe").join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").union(
         rows.where("NOT maybe").select("doc_id", "text", F.lit(None).cast("array<struct<begin: long, end: long>>")))
