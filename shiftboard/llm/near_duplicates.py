@@ -127,15 +127,15 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
 
     open_, found, turn = texts.select("node", F.explode("bands").alias("band")), [], 0
     while True:
-        # One head in the first round, then about four times as many each round, drawn anew; the last of a group is always one.
+        # One head in the first round, then about sixteen times as many each round, drawn anew; the last of a group is always one.
         sizes = stored(open_.groupBy("band").agg(F.count("*").alias("n"), F.max("node").alias("last")).where("n > 1"), f"groups-{turn}")
         if sizes.isEmpty():
             break
-        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("n")) < (4**turn if turn else 0)
+        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("n")) < (16**turn if turn else 0)
         members = stored(open_.join(sizes, "band").select("band", "node", (drawn | (F.col("node") == F.col("last"))).alias("leads")), f"members-{turn}")
         heads = members.where("leads").select("band", F.col("node").alias("head"))
         tried = members.join(heads, "band").where("node != head").select("band", "node", "leads", "head")
-        pairs = stored(tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct(), f"pairs-{turn}")
+        pairs = tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
         names = texts.select("node", "doc_id", "digest")
         named = stored(pairs.join(names, "node").join(names.toDF("head", "other_id", "other_digest"), "head"), f"named-{turn}")
         # Only texts that are in a pair are shuffled.
