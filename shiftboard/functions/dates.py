@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Hours sheets type dates as 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd'; anything else
 # ('0', 'férié', a blank) is not a date.
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def to_day(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def day_of_month_date(day_text: Column, month_start: Column) -> Column:
     Non-numeric headers ('Total') and days the month does not have (0, 32,
     30 February) give null.
     """
-    day = F.when(day_text.rlike("^[0-9]+$"), day_text.try_cast("int"))
+    day = F.when(day_text.rlike(r"^[0-9]+\z"), day_text.try_cast("int"))
     text = F.concat_ws("-", F.year(month_start).cast("string"), F.month(month_start).cast("string"),
                        day.cast("string"))
     return F.when(day.isNotNull(), F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # [D day(s) ]H:MM:SS[.f] as written in call statistics sheets (hours may exceed 24).
-_DURATION = r"^(?:([0-9]+) days? )?([0-9]+):([0-5][0-9]):([0-5][0-9](?:\.[0-9]+)?)$"
+_DURATION = r"^(?:([0-9]+) days? )?([0-9]+):([0-5][0-9]):([0-5][0-9](?:\.[0-9]+)?)\z"
 
 
 def _cols(cols) -> list[Column]:
@@ -28,7 +28,7 @@ def any_active(*cols) -> Column:
 def integer_text(c: Column | str) -> Column:
     """Integer text ('35', '-2') to bigint; any other text to null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def duration_seconds(c: Column | str, strict: bool = False) -> Column:

@@ -15,7 +15,7 @@ WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.issp
 MISSING_TOKENS = ("", "N/A", "#N/A", "NA", "n/a", "null", "NULL", "NaN", "nan", "None")
 
 # Texts made only of U+0000..U+00FF can be Latin-1 readings of UTF-8 bytes.
-_LATIN1_ONLY = r"^[\x{00}-\x{FF}]*$"
+_LATIN1_ONLY = r"^[\x{00}-\x{FF}]*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -346,11 +346,12 @@ def pearson_correlations(tables: dict[str, DataFrame]) -> DataFrame | None:
 
 def spearman_correlations(tables: dict[str, DataFrame]) -> DataFrame | None:
     """Spearman correlation: Pearson correlation of average ranks, per pair of double columns."""
-    frames = []
+    frames, listed = [], []
     for t, df in tables.items():
         pairs = _double_pairs(df)
         if not pairs:
             continue
+        listed += [(t, a, b) for a, b in pairs]
         cells = F.explode(F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                              F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]))
         frames.append(df.select(F.lit(t).alias("table_name"), cells.alias("p")).select("table_name", "p.*")
@@ -368,24 +369,28 @@ def spearman_correlations(tables: dict[str, DataFrame]) -> DataFrame | None:
     ra = ranks.where("side = 'a'").select(*keys, F.col("value").alias("x"), avg_rank.alias("rx"))
     rb = ranks.where("side = 'b'").select(*keys, F.col("value").alias("y"), avg_rank.alias("ry"))
     joined = pairs.join(ra, [*keys, "x"]).join(rb, [*keys, "y"])
-    w, rx, ry = F.col("w").cast("double"), F.col("rx"), F.col("ry")
-    s = joined.groupBy(*keys).agg(
-        F.sum(w).alias("n"), F.sum(w * rx).alias("sx"), F.sum(w * ry).alias("sy"),
-        F.sum(w * rx * rx).alias("sxx"), F.sum(w * ry * ry).alias("syy"), F.sum(w * rx * ry).alias("sxy"))
-    n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    rho = F.when((n >= 2) & (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy")), cov / F.sqrt(vx * vy))
-    return s.select(*keys, n.cast("bigint").alias("n_pairs"), rho.alias("spearman"))
+    # Ranks are centred on their mean, (n + 1) / 2, before summing; a column of one value is then exactly 0.
+    totals = pairs.groupBy(*keys).agg(F.sum("w").alias("n"))
+    mean = (F.col("n") + 1) / 2.0
+    w, x, y = F.col("w").cast("double"), F.col("rx") - mean, F.col("ry") - mean
+    s = joined.join(F.broadcast(totals), keys).groupBy(*keys).agg(
+        F.first("n").alias("n"), F.sum(w * x * x).alias("vx"), F.sum(w * y * y).alias("vy"), F.sum(w * x * y).alias("cov"))
+    rho = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cov") / F.sqrt("vx") / F.sqrt("vy"))
+    return _with_all_pairs(s.select(*keys, F.col("n").cast("bigint").alias("n_pairs"), rho.alias("spearman")), listed)
+
+
+def _with_all_pairs(found: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
+    """Add the column pairs that have no row in common, with ``n_pairs`` 0 and no coefficient."""
+    keys = ["table_name", "column_a", "column_b"]
+    names = found.sparkSession.createDataFrame(pairs, "table_name string, column_a string, column_b string")
+    return names.join(found, keys, "left").na.fill(0, ["n_pairs"])
 
 
 def ranks_from_counts(counts: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Ranks of values already counted per distinct value (column ``n_value``); see :func:`value_ranks`."""
-    # An explicit partition count: the partition ids below must be the same in
-    # both branches that read these ranges, so they may not be coalesced at run time.
+    # Stored after the split into ranges: both branches below must see the same ranges.
     tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(tasks, *keys, value).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(counts.repartitionByRange(tasks, *keys, value).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid", *keys).agg(F.sum("n_value").alias("_slice"))
     before_slice = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_slice").over(before_slice), F.lit(0)).alias("_offset"))
@@ -413,12 +418,13 @@ def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int
     candidates: dict[str, set[str]] = {}
     for r in distinct:
         candidates.setdefault(r["table_name"], set()).add(r["column_name"])
-    frames = []
+    frames, listed = [], []
     for t, df in tables.items():
         names = [name for _, name, _ in columns_of(df, ("string",)) if name in candidates.get(t, set())]
         pairs = list(combinations(names, 2))
         if not pairs:
             continue
+        listed += [(t, a, b) for a, b in pairs]
         cells = F.explode(F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                              F.col(f"`{a}`").alias("x"), F.col(f"`{b}`").alias("y"))
                                     for a, b in pairs]))
@@ -433,12 +439,12 @@ def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int
     cells = observed.join(row_tot, [*keys, "x"]).join(col_tot, [*keys, "y"])
     # chi2 = sum over all cells of (O - E)^2 / E = sum over observed cells of O^2 / E - n.
     per_pair = cells.groupBy(*keys).agg(
-        F.sum("o").alias("n"), F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("_s"),
+        F.sum("o").alias("n"), F.sum(F.col("o").cast("double") / F.col("r") * F.col("o") / F.col("c")).alias("_s"),
         F.count_distinct("x").alias("_r"), F.count_distinct("y").alias("_c"))
     k = F.least("_r", "_c")
     chi2 = F.col("n") * F.col("_s") - F.col("n")
     v = F.when(k >= 2, F.sqrt(F.greatest(chi2, F.lit(0.0)) / (F.col("n") * (k - 1))))
-    return per_pair.select(*keys, F.col("n").cast("bigint").alias("n_pairs"), v.alias("cramers_v"))
+    return _with_all_pairs(per_pair.select(*keys, F.col("n").cast("bigint").alias("n_pairs"), v.alias("cramers_v")), listed)
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -454,23 +460,25 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     present = F.col("n_rows") - F.col("n_missing")
     return out.select(
         "table_name", "column_name", "n_rows", "n_missing",
-        (F.col("n_missing") / F.col("n_rows")).alias("missing_share"),
+        F.try_divide("n_missing", "n_rows").alias("missing_share"),
         F.col("n_distinct").cast("bigint").alias("n_distinct"),
         F.when(present > 0, F.col("n_distinct") / present).alias("distinct_share"),
         F.col("n_zero").cast("bigint").alias("n_zero"),
-        (F.col("n_zero") / F.col("n_rows")).alias("zero_share"),
+        F.try_divide("n_zero", "n_rows").alias("zero_share"),
         "skewness", "kurtosis",
         (F.col("n_distinct") <= 1).alias("is_constant"),
         ((F.col("n_distinct") == present) & (present > 0)).alias("is_unique"),
-        (F.col("n_missing") / F.col("n_rows") > 0.5).alias("mostly_missing"))
+        F.coalesce(F.try_divide("n_missing", "n_rows") > 0.5, F.lit(False)).alias("mostly_missing"))
 
 
 # --------------------------------------------------------------------------- estimates
 
 def _sketch_input(c: str, tname: str) -> str:
     """SQL for a value the HLL sketch accepts that is equal exactly when the cells are equal."""
-    if tname in ("bigint", "int", "string"):
+    if tname in ("bigint", "int"):
         return c
+    if tname == "string":
+        return f"concat('_', {c})"  # the sketch skips empty text
     if tname.startswith(("array", "struct", "map")):
         return f"to_json({c})"
     return f"CAST({c} AS STRING)"
@@ -508,6 +516,6 @@ def approx_top_values(tables: dict[str, DataFrame], k: int = 10, tracked: int =
     ten-thousandths of the column's non-null values.
     """
     out = per_column_aggregate(tables, {
-        "_top": (lambda c, t: f"approx_top_k({c}, {k}, {tracked})", None)}, types=("string",))
+        "_top": (lambda c, t: f"approx_top_k({c}, {k}, {tracked}) FILTER (WHERE {c} IS NOT NULL)", None)}, types=("string",))
     return out.select("table_name", "column_name", F.explode("_top").alias("t")).select(
         "table_name", "column_name", F.col("t.item").alias("value"), F.col("t.count").cast("bigint").alias("est_n"))

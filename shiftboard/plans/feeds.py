@@ -258,10 +258,11 @@ def missing_call_blocks(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOC
 
 def check_call_blocks(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) -> None:
     """Fail with a clear message when a sheet lacks a wanted block."""
-    missing = missing_call_blocks(call_grid, labels).limit(20).collect()
+    found = missing_call_blocks(call_grid, labels)
+    missing = found.limit(20).collect()
     if missing:
         listed = ", ".join(f"{r['source_file']}: {r['metric']}" for r in missing)
-        raise MissingBlockError(f"call statistics sheets lack required blocks ({listed})")
+        raise MissingBlockError(f"call statistics sheets lack {found.count()} required blocks (first: {listed})")
 
 
 def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) -> DataFrame:

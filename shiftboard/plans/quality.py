@@ -253,8 +253,8 @@ def late_export_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for t, column in DATE_COLUMNS.items():
         df = tables[t]
         day = text_date(column) if t == "timesheet" else F.col(column).cast("date")
-        file_month = F.to_date(F.concat(F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2})/", 1), F.lit("-01")),
-                               "yyyy-MM-dd")
+        file_month = F.try_to_timestamp(F.concat(F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2})/", 1), F.lit("-01")),
+                                        F.lit("yyyy-MM-dd")).cast("date")
         file_month = F.when(F.col("source_file").rlike(r"/[0-9]{4}-[0-9]{2}/"), file_month)
         row_month = F.trunc(day, "month")
         frames.append(df.select(F.lit(t).alias("table_name"), "source_file", row_month.alias("_m"),

@@ -30,7 +30,7 @@ from shiftboard.sources.tables import TABLE_TYPES
 from shiftboard.streaming.upsert import table_exists, upsert_by_key
 
 ACTIVITY_TABLES = tuple(t for t in rp.REPORT_TABLES if t != "roster")
-REPORT_STORE_SCHEMA = rp.REPORT_SCHEMA + ", login string"
+REPORT_STORE_SCHEMA = rp.REPORT_SCHEMA + ", login string, gone boolean"
 LEDGER_SCHEMA = "table_name string, source_file string, batch_id string"
 
 
@@ -75,7 +75,9 @@ def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], roster: DataFr
     snapshot = fd.roster_snapshot(roster)
     good = rp.unique_roster(snapshot)
     logins = bounded_broadcast(good.select("login"))
-    tables = dict(fresh, roster=roster)
+    # Two tables may use one file name, so partial counts are kept by table and file.
+    tables = {name: df.withColumn("source_file", F.concat_ws(":", F.lit(name), "source_file")) for name, df in fresh.items()}
+    tables["roster"] = roster
     rows = restrict_to_logins(rp.canonical_source_rows(tables, rp.roster_names(snapshot)), logins)
     partials = rp.canonical_partials(rows, extra_keys=("source_file",))
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -87,14 +89,17 @@ def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], roster: DataFr
     grid_keys = restrict_to_logins(fd.call_cells(grid).select("date", "agent"), logins)
     touched = partials.select("date", "agent").unionByName(grid_keys).distinct().checkpoint(eager=True)
 
-    all_partials = spark.read.parquet(f"{root}/partials")
+    all_partials = spark.read.schema(partials.schema).parquet(f"{root}/partials")
     key_match = lambda df: [df["date"].eqNullSafe(touched["date"]), df["agent"] == touched["agent"]]
     metrics = rp.canonical_finalize(all_partials.join(touched, key_match(all_partials), "left_semi"))
     all_grid = spark.read.schema(_ddl("call_grid")).parquet(f"{root}/grid") if table_exists(
         spark, f"{root}/grid") else _empty(spark, "call_grid")
     unique_calls, _ = rp.unique_call_metrics(all_grid, logins)
     calls = unique_calls.join(touched, key_match(unique_calls), "left_semi")
-    updates = rp.assemble_canonical(metrics, calls, good, keep_login=True)
+    updates = rp.assemble_canonical(metrics, calls, good, keep_login=True).withColumn("gone", F.lit(False))
+    # A key may lose its row, when its only call row turns out to be repeated.
+    lost = touched.join(updates, [touched["date"].eqNullSafe(updates["date"]), touched["agent"] == updates["login"]], "left_anti")
+    updates = updates.unionByName(lost.select("date", F.col("agent").alias("login"), F.lit(True).alias("gone")), allowMissingColumns=True)
     upsert_by_key(updates, f"{root}/report", ["date", "login"], partition_col="date", schema=REPORT_STORE_SCHEMA)
     new_files.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{root}/ledger")
     return n_new
@@ -105,4 +110,4 @@ def read_report(spark: SparkSession, root: str) -> DataFrame:
     if not table_exists(spark, f"{root}/report"):
         return spark.createDataFrame([], rp.REPORT_SCHEMA)
     report = spark.read.schema(REPORT_STORE_SCHEMA).parquet(f"{root}/report")
-    return rp.sort_report(report.select(*rp.REPORT_COLUMNS))
+    return rp.sort_report(report.where("NOT gone").select(*rp.REPORT_COLUMNS))
