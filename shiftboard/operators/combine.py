@@ -61,6 +61,23 @@ def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe:
     return FeedGroups(groups.drop("_lone") if not null_safe else groups, tuple(keys), metric_sets)
 
 
+def split_groups(groups: DataFrame, n_feeds: int, most: int = 256) -> DataFrame:
+    """Cut lists of over ``most`` rows into parts, one output row per combination of parts.
+
+    Expanding all of them gives the same rows as expanding the group whole.
+    ``_part`` numbers the combinations of a key, so that partitioning by it as well spreads the
+    product of a key with very many rows over several tasks.
+    """
+    parts = [F.greatest(F.ceil(F.size(f"_l{j}") / most), F.lit(1)).cast("bigint") for j in range(n_feeds)]
+    total = reduce(lambda a, b: a * b, parts)
+    out = groups.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), total - 1)))
+    rest, lists = F.col("_part"), []
+    for j, n in enumerate(parts):
+        lists.append(F.slice(f"_l{j}", (F.pmod(rest, n) * most + 1).cast("int"), F.lit(most)).alias(f"_l{j}"))
+        rest = F.floor(rest / n).cast("bigint")
+    return out.select(*[c for c in out.columns if c not in {f"_l{j}" for j in range(n_feeds)}], *lists)
+
+
 def expand_groups(groups: DataFrame, metric_sets: tuple[tuple[str, ...], ...], carry: list[str]) -> DataFrame:
     """Every combination of one row per feed list (an empty list gives one null row).
 

@@ -25,7 +25,7 @@ from shiftboard.functions import (
 )
 from shiftboard.operators.aggregate import guarded_count, guarded_count_if, guarded_sum
 from shiftboard.operators.broadcast import bounded_broadcast, fits_broadcast
-from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_feeds, restrict_to_logins
+from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_feeds, restrict_to_logins, split_groups
 from shiftboard.plans import feeds as fd
 from shiftboard.sources.tables import read_tables
 
@@ -71,7 +71,8 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame, small_rost
     # and the expansion keeps the order within and across partitions.
     tasks = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("agent").asc_nulls_last(), F.col("date").asc_nulls_last()]
-    ordered = named.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    parts = split_groups(named, len(grouped.metric_sets))
+    ordered = parts.repartitionByRange(tasks, *order, "_part").sortWithinPartitions(*order)
     return expand_groups(ordered, grouped.metric_sets, ["date", "agent", "team"]).select(*REPORT_COLUMNS)
 
 

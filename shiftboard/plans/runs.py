@@ -62,11 +62,13 @@ def run_daily_report(spark: SparkSession, tables_dir: str, root: str, run_date:
 
 
 def run_canonical_report(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> dict[str, WrittenOutput]:
-    """The canonical report with its side tables of rejected roster logins and call rows."""
+    """The canonical report with its mail feed and its side tables of rejected roster logins and call rows."""
     tables = read_tables(spark, tables_dir, rp.REPORT_TABLES)
     fd.check_call_blocks(tables["call_grid"])
     parts = rp.canonical_report_parts(tables)
+    mail = fd.mail_volume_canonical(tables["mail_messages"], tables["archived_mails"])
     written = {
+        "mail_volume_canonical": write_snapshot(mail, root, "mail_volume_canonical", run_date),
         "rejected_roster": write_snapshot(parts["rejected_roster"], root, "rejected_roster", run_date),
         "rejected_calls": write_snapshot(parts["rejected_calls"], root, "rejected_calls", run_date),
         "canonical_report": write_snapshot(parts["report"], root, "canonical_report", run_date),
