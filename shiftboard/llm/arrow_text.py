@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+_Rows = TypeVar("_Rows", pa.Array, pa.RecordBatch)
 # Lower-cased byte for each byte of a word, 0 for bytes between words: digits, letters and all of non-ASCII.
 _WORD_BYTES = np.zeros(256, np.uint8)
 for _b in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]:
@@ -23,6 +28,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def text_slices(rows: _Rows, column: pa.Array, size: int) -> Iterator[_Rows]:
+    """All rows, in slices whose texts hold about ``size`` bytes together; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, size + (ends[at - 1] if at else 0), "right")))
+        yield rows.slice(at, to - at)
+        at = to
+
+
 def split_runs(data: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of bytes marked as inside, cut at text boundaries.
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftboard.llm.arrow_text import split_words, text_buffer
+from shiftboard.llm.arrow_text import split_words, text_buffer, text_slices
 
 #: Insults that count as a sign of abusive text.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -18,6 +18,7 @@ LABELLERS = ("repeats", "shouts", "symbols", "insults", "reviewed")
 # ASCII marks that ordinary prose rarely has.
 _SYMBOLS = np.isin(np.arange(256), list(b"!#$%&*+/<=>@\\^_`{|}~"))
 _BITS = 18
+_SLICE = 4 << 20  # bytes of text looked at together
 
 
 def _style(data: np.ndarray, bounds: np.ndarray, words: pa.Array, first: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -120,7 +121,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 10_000
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, whole.column("text"), _SLICE)):
             columns = [pa.array(x.astype(np.int32)) for x in _votes(batch.column("text")).T]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *LABELLERS[:-1]])
 
@@ -139,7 +140,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 10_000
     rows = rows.join(reviewed, "doc_id") if some else rows.withColumn("reviewed", F.lit(-1))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, whole.column("text"), _SLICE)):
             said = np.column_stack([_votes(batch.column("text")), batch.column("reviewed").fill_null(-1).to_numpy()])
             text, feature = _features(batch.column("text"))
             offsets = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -157,11 +158,14 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, offset = shared.value
-        for column in texts:
-            text, feature = _features(column, weights)
-            words = np.diff(split_words(column)[3])
-            total = offset + np.bincount(text, weights[feature], len(column))
-            yield pa.array(np.where(words > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0))
+        for whole in texts:
+            scores = [np.zeros(0)]
+            for column in text_slices(whole, whole, _SLICE):
+                text, feature = _features(column, weights)
+                words = np.diff(split_words(column)[3])
+                total = offset + np.bincount(text, weights[feature], len(column))
+                scores.append(np.where(words > 0, 1 / (1 + np.exp(-np.clip(total, -30, 30))), 0.0))
+            yield pa.array(np.concatenate(scores))
 
     return docs.withColumn("bad", F.arrow_udf(score, "double")("text"))
 
