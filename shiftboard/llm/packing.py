@@ -11,6 +11,8 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shiftboard.llm.arrow_text import split_runs, text_buffer
+from shiftboard.llm.arrow_text import split_runs, text_buffer, text_slices
 from shiftboard.session import fresh_dir
 
 
@@ -112,6 +114,25 @@ def _round(used: Counter, counts: np.ndarray, capacity: int, least: int, more: i
     return chosen
 
 
+@cache
+def _tokenizer(file: str):
+    """Loaded once for all tasks of a worker process."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(file)
+
+
+def _encode(tokenizer, strings: pa.Array, block: int = 16_384) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all strings end to end, and how many each has."""
+    sizes, known = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for at in range(0, len(strings), block):
+        each = [x.ids for x in tokenizer.encode_batch_fast(strings.slice(at, block).to_pylist(), add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, each), np.int64, len(each)))
+        known.append(np.fromiter(chain.from_iterable(each), np.uint32, int(sizes[-1].sum())))
+    return np.concatenate(known), np.concatenate(sizes)
+
+
 def _token_ids(tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end and where each text's begin, with id 0 after each text.
 
@@ -121,35 +142,30 @@ def _token_ids(tokenizer, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = text_buffer(column)
     runs, _, _, first = split_runs(data, (data != 0x20) & (data != 0x0A), bounds)
     coded = runs.dictionary_encode()
-    strings = coded.dictionary.cast(pa.large_string()).to_pylist()
-    each = [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, each), np.int64, len(each))
-    known = np.fromiter((x for ids in each for x in ids), np.uint32, int(sizes.sum()))
+    known, sizes = _encode(tokenizer, coded.dictionary.cast(pa.large_string()))
     # One more string of the single id 0 stands behind each text.
     begins, sizes, known = np.append(np.cumsum(sizes) - sizes, len(known)), np.append(sizes, 1), np.append(known, np.uint32(0))
-    order = np.insert(coded.indices.to_numpy().astype(np.int64), first[1:], len(strings))
+    order = np.insert(coded.indices.to_numpy().astype(np.int64), first[1:], len(coded.dictionary))
     long = sizes[order]
     ends = np.cumsum(long)
-    ids = known[np.repeat(begins[order] - ends + long, long) + np.arange(ends[-1] if len(ends) else 0)]
+    # 32-bit positions are enough for the ids of one slice of texts, at half the memory.
+    at = np.repeat((begins[order] - ends + long).astype(np.int32), long)
+    at += np.arange(len(at), dtype=np.int32)
+    ids = known[at]
     return ids, np.concatenate([[0], ends[first[1:] + np.arange(len(column))]]).astype(np.int64)
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, with_ids: bool = True) -> DataFrame:
     """Cut each document's ids (and a closing 0) into pieces of at most ``capacity``.
 
-    Returns doc_id, piece, start, length, ids, and the piece's number among
-    those of its length in its task (task, nth).
+    Returns doc_id, piece, start, length, ids_crc32, the piece's number among
+    those of its length in its task (task, nth), and its ids if asked for.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole, whole.column("text"), 32 << 20)):
             ids, bounds = _token_ids(tokenizer, batch.column("text"))
             pieces = -(-np.diff(bounds) // capacity)
             doc = np.repeat(np.arange(len(pieces)), pieces)
@@ -162,14 +178,16 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Data
             nth[order] = np.arange(len(order)) - np.searchsorted(ordered, ordered) + seen[ordered]
             seen += np.bincount(length, minlength=capacity + 1)
             offsets = np.append(bounds[doc] + start, bounds[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32))),
-                 pa.array(np.full(len(doc), task, np.int32)), pa.array(nth)],
-                ["doc_id", "piece", "start", "length", "ids", "task", "nth"])
+            view = memoryview(ids.astype("<u4", copy=False))
+            crc = np.fromiter((zlib.crc32(view[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())), np.int64, len(doc))
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(doc)), "piece": pa.array(piece.astype(np.int32)), "start": pa.array(start),
+                       "length": pa.array(length), "ids_crc32": pa.array(crc), "task": pa.array(np.full(len(doc), task, np.int32)), "nth": pa.array(nth)}
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids array<int>, task int, nth long")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids array<int>" * with_ids)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -221,14 +239,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, w
     cut.  Returns a row for each piece: doc_id, piece, start, length,
     ids_crc32, sequence_id, offset, and its ids if asked for.
     """
-
-    @F.pandas_udf("long")
-    def crc(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
-
-    pieces = tokenize_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", crc("ids"))
     folder = fresh_dir(docs.sparkSession, "pieces") + "/table"
-    (pieces if with_ids else pieces.drop("ids")).write.parquet(folder)
+    tokenize_pieces(docs, tokenizer_file, capacity, with_ids).write.parquet(folder)
     return place_pieces(docs.sparkSession.read.parquet(folder), capacity)
 
 
