@@ -107,10 +107,11 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
     its copies, a null text is a class of its own.
 
     Candidates are texts that agree in one of ``bands`` parts of the signature.
-    In each group of them all are compared with one head, and those without
-    a link form a group again that is compared with more heads, until no group
-    is left.  A large class thus isn't expanded into all its pairs, and no
-    group is cut off.
+    In each group of them all are compared with one head, then those left with
+    more heads, until all left are of one class.  Only texts that are already
+    in the same class aren't compared.  A large class thus isn't expanded into
+    all its pairs, no group is cut off, and the choice of heads doesn't change
+    the classes.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near-duplicates")
 
@@ -125,16 +126,22 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(signed.join(first, ["digest", "doc_id"]).dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    open_, found, turn = texts.select("node", F.explode("bands").alias("band")), [], 0
+    open_, found, classes, turn = texts.select("node", F.explode("bands").alias("band")), [], None, 0
     while True:
-        # One head in the first round, then about sixteen times as many each round, drawn anew; the last of a group is always one.
-        sizes = stored(open_.groupBy("band").agg(F.count("*").alias("n"), F.max("node").alias("last")).where("n > 1"), f"groups-{turn}")
+        if classes is None:
+            own = open_.withColumn("root", F.col("node")).withColumn("n_links", F.lit(0).cast("long"))
+        else:
+            own = stored(open_.join(classes, "node", "left").select("node", "band", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")), f"open-{turn}")
+        # A group is settled when all that is left of it is one class.
+        sizes = stored(own.groupBy("band").agg(F.count("*").alias("n"), F.max_by("node", "n_links").alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"))
+                       .where("low < high").select("band", "n", "hub"), f"groups-{turn}")
         if sizes.isEmpty():
             break
+        # One head in the first round, then about sixteen times as many each round; the text with most links is always one.
         drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("n")) < (16**turn if turn else 0)
-        members = stored(open_.join(sizes, "band").select("band", "node", (drawn | (F.col("node") == F.col("last"))).alias("leads")), f"members-{turn}")
-        heads = members.where("leads").select("band", F.col("node").alias("head"))
-        tried = members.join(heads, "band").where("node != head").select("band", "node", "leads", "head")
+        members = stored(own.join(sizes, "band").select("band", "node", "root", (drawn | (F.col("node") == F.col("hub"))).alias("leads")), f"members-{turn}")
+        heads = members.where("leads").select("band", F.col("node").alias("head"), F.col("root").alias("head_root"))
+        tried = members.join(heads, "band").where("root != head_root")
         pairs = tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
         names = texts.select("node", "doc_id", "digest")
         named = stored(pairs.join(names, "node").join(names.toDF("head", "other_id", "other_digest"), "head"), f"named-{turn}")
@@ -142,18 +149,21 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
         sides = among(docs, named.select("doc_id").union(named.select("other_id")), "doc_id").where("maybe").select("doc_id", F.md5("text").alias("digest"), "text")
         both = named.join(sides, ["doc_id", "digest"]).join(sides.toDF("other_id", "other_digest", "other"), ["other_id", "other_digest"])
         near = stored(both.select("head", "node", "text", "other").mapInArrow(lambda x: _similar(x, threshold), "head long, node long").distinct(), f"links-{turn}")
-        found.append(near)
-        linked = near.select(F.explode(F.array("head", "node")).alias("node")).distinct()
-        open_ = members.where("NOT leads").join(linked, "node", "left_anti").select("node", "band")
+        if not near.isEmpty():
+            found.append(near)
+            count = reduce(DataFrame.union, found).select(F.explode(F.array("head", "node")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+            # Earlier links are known by the classes they made.
+            links = near if classes is None else near.union(classes.where("root != node").select("root", "node"))
+            classes = stored(connect(links, f"{folder}/classes-{turn}").join(count, "node"), f"linked-{turn}")
+        # Heads have now met all others of their group.
+        open_ = members.where("NOT leads").select("node", "band")
         turn += 1
 
-    classes = texts.select("node", "digest", "doc_id")
-    if found:
-        links = stored(reduce(DataFrame.union, found).select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct(), "links")
-        count = links.select(F.explode(F.array("head", "node")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-        classes = classes.join(connect(links, folder), "node", "left").join(count, "node", "left")
+    named = texts.select("node", "digest", "doc_id")
+    if classes is None:
+        classes = named.withColumn("root", F.col("node")).withColumn("n_links", F.lit(0).cast("long"))
     else:
-        classes = classes.withColumn("root", F.col("node")).withColumn("n_links", F.lit(0).cast("long"))
+        classes = named.join(classes, "node", "left")
     classes = classes.withColumn("root", F.coalesce("root", "node"))
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = stored(classes.join(names, "root").select("digest", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")), "classes")

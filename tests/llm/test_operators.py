@@ -180,6 +180,16 @@ def test_near_duplicates_share_a_class(docs, texts):
                 assert classes[i] != classes[j]
 
 
+def test_edited_copies_stay_with_their_original(spark):
+    """Every copy shares over 0.8 of its shingles with the original, but not with the other copies."""
+    rng = random.Random(4)
+    original = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(204)]
+    edits = [rng.sample(range(4, 200, 5), 4) for _ in range(100)]
+    copies = [" ".join(f"edit{k}" if i in own else w for i, w in enumerate(original)) for k, own in enumerate(edits)]
+    rows = spark.createDataFrame(list(enumerate([*copies[:60], " ".join(original), *copies[60:]])), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.group_near_duplicates(rows).collect()} == {0}
+
+
 def test_shards_hold_the_mixture(docs, texts):
     rows = shards.interleave_sources(docs, n_shards=7).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
