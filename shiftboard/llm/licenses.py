@@ -9,9 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from shiftboard.llm.arrow_text import split_runs, split_words, text_buffer
+from shiftboard.llm.arrow_text import split_runs, split_words, text_buffer, text_slices
 from shiftboard.session import fresh_dir
 
+_GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+               "either version {} of the License, or (at your option) any later version.")
 #: Usual notices of some licences, each with the licence's SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -22,6 +24,15 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    # Titles of the full texts; before the file headers, which some of these texts quote.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-2.0-or-later", _GNU_HEADER.format("General", 2)),
+    ("GPL-3.0-or-later", _GNU_HEADER.format("General", 3)),
+    ("LGPL-3.0-or-later", _GNU_HEADER.format("Lesser General", 3)),
 )
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
 
@@ -43,9 +54,10 @@ def _word_lines(lines: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.8) -> DataFrame:
-    """The licence whose notice one of a file's lines resembles most: path, licence, score; null and 0 if none reaches ``least``.
+    """The licence whose notice a passage of a file resembles most: path, licence, score; null and 0 if none reaches ``least``.
 
-    ``files`` needs path and text.  Every line of the whole text is compared.
+    ``files`` needs path and text.  Every run of as many words
+    as a notice has is compared with it, over the whole text and across lines.
     Word weights come from the number of lines in all files that hold them;
     words that no notice has count as the rarest.  Null and empty texts have no
     licence; ties go to the first notice.
@@ -69,20 +81,44 @@ def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] =
     templates[line, word] = times * rarity[word]
     templates /= np.linalg.norm(templates, axis=1, keepdims=True)
 
+    sizes = np.diff(split_words(pa.array([text for _, text in notices]))[3])
+    weights, templates = np.append(rarity, rarest), np.pad(templates, ((0, 0), (0, 1)))
+
+    def cosines(ids: np.ndarray, start: np.ndarray, end: np.ndarray, dot: np.ndarray) -> np.ndarray:
+        """Exact cosines of the passages, in which a repeated word counts by its square."""
+        row = np.repeat(np.arange(len(start)), end - start)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(end - start) - (end - start), end - start) + start[row]
+        known = ids[at] >= 0
+        pairs, times = np.unique(row[known] * len(vocabulary) + ids[at][known], return_counts=True)
+        line, word = divmod(pairs, len(vocabulary))
+        return dot / np.sqrt(np.bincount(line, (times * rarity[word]) ** 2, len(start)) + np.bincount(row[~known], minlength=len(start)) * rarest**2)
+
     def compare(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            lines, text = _lines(column)
-            line, word, times, others = _word_lines(lines, vocabulary)
-            weight = times * rarity[word]
-            length = np.sqrt(np.bincount(line, weight**2, len(lines)) + others * rarest**2)
-            best, name = np.zeros(len(column)), np.full(len(column), -1)
-            for k, template in enumerate(templates):
-                score = np.zeros(len(column))
-                np.maximum.at(score, text, np.bincount(line, weight * template[word], len(lines)) / np.maximum(length, 1e-9))
-                better = score > best + 1e-12
-                best[better], name[better] = score[better], k
+            parts = [resemble(part) for part in text_slices(column, column, 4 << 20)]
+            best, name = (np.concatenate([x[k] for x in parts]) if parts else np.zeros(0) for k in range(2))
             known = best >= least
-            yield pa.StructArray.from_arrays([pa.array([notices[k][0] if ok else None for k, ok in zip(name, known)], pa.string()), pa.array(np.where(known, np.minimum(best, 1.0), 0.0))], ["licence", "score"])
+            yield pa.StructArray.from_arrays([pa.array([notices[int(k)][0] if ok else None for k, ok in zip(name, known)], pa.string()), pa.array(np.where(known, np.minimum(best, 1.0), 0.0))], ["licence", "score"])
+
+    def resemble(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, _, _, first = split_words(column)
+        ids = pc.index_in(words.cast(pa.large_binary()), value_set=vocabulary.cast(pa.large_binary())).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        text, start = np.repeat(np.arange(len(column)), np.diff(first)), np.arange(len(ids))
+        squares = np.concatenate([[0], np.cumsum(weights[ids] ** 2)])
+        best, name = np.zeros(len(column)), np.full(len(column), -1)
+        for k, template in enumerate(templates):
+            end = np.minimum(start + sizes[k], first[text + 1])
+            gains = np.concatenate([[0], np.cumsum(weights[ids] * template[ids])])
+            dot = gains[end] - gains[start]
+            # No cosine is above this, as if no word were repeated.
+            near = np.flatnonzero(dot >= (least - 1e-6) * np.sqrt(squares[end] - squares[start]))
+            score = np.zeros(len(column))
+            for at in range(0, len(near), 4096):
+                some = near[at:at + 4096]
+                np.maximum.at(score, text[some], cosines(ids, start[some], end[some], dot[some]))
+            better = score > best + 1e-6
+            best[better], name[better] = score[better], k
+        return best, name
 
     return files.select("path", F.arrow_udf(compare, "licence string, score double")("text").alias("found")).select("path", "found.*")
 

@@ -109,6 +109,15 @@ def test_licences_are_recognised_and_inherited(spark):
                      "a/e/COPYING": ("MIT", "a/LICENSE"), "a/e/f": ("MIT", "a/LICENSE"), "g": (None, None), None: (None, None)}
 
 
+def test_notices_are_found_across_lines_and_inside_them(spark):
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n"
+    rows = [("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"),
+            ("gnu", gnu), ("mit", "It was written last year. Released under the MIT License. Please send remarks to the authors."),
+            ("full", "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Everyone is permitted to copy\n" + gnu), ("none", "The licence of the bar was renewed under the new version of the law.")]
+    found = {r.path: r.licence for r in licenses.recognise_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"bsd": "BSD-3-Clause", "gnu": "GPL-3.0-or-later", "mit": "MIT", "full": "GPL-3.0-only", "none": None}
+
+
 def test_repeated_passages_equal_a_count_of_all_strings(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(x[i:i + 400] for x in data for i in range(len(x) - 399))
