@@ -53,10 +53,10 @@ def _word_lines(lines: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
     return *divmod(pairs, len(vocabulary)), times, np.bincount(line[ids < 0], minlength=len(lines))
 
 
-def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.8) -> DataFrame:
+def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.8, carry: tuple[str, ...] = ()) -> DataFrame:
     """The licence whose notice a passage of a file resembles most: path, licence, score; null and 0 if none reaches ``least``.
 
-    ``files`` needs path and text.  Every run of as many words
+    ``files`` needs path and text; columns named in ``carry`` are kept in front.  Every run of as many words
     as a notice has is compared with it, over the whole text and across lines.
     Word weights come from the number of lines in all files that hold them;
     words that no notice has count as the rarest.  Null and empty texts have no
@@ -120,19 +120,21 @@ def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] =
             best[better], name[better] = score[better], k
         return best, name
 
-    return files.select("path", F.arrow_udf(compare, "licence string, score double")("text").alias("found")).select("path", "found.*")
+    return files.select(*carry, "path", F.arrow_udf(compare, "licence string, score double")("text").alias("found")).select(*carry, "path", "found.*")
 
 
-def assign_licences(files: DataFrame) -> DataFrame:
+def assign_licences(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Licence of every file: path, licence, score and source, the path of the file that names it.
 
+    Columns named in ``carry``, such as an id, are kept in front.
+
     A file without a notice takes the licence of the nearest directory above
     it, or its own, that has a licence file with a known one.  Of several there,
     the first by name counts.  Files without path keep what their text says.
     """
     spark, folder = files.sparkSession, fresh_dir(files.sparkSession, "licences")
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    recognise_licences(files).withColumn("directory", directory).write.parquet(f"{folder}/own")
+    recognise_licences(files, carry=carry).withColumn("directory", directory).write.parquet(f"{folder}/own")
     own = spark.read.parquet(f"{folder}/own")
     named = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILES) & F.col("licence").isNotNull())
     named = named.groupBy("directory").agg(F.min(F.struct(F.col("path").alias("source"), "licence", "score")).alias("above")).withColumnRenamed("directory", "ancestor")
@@ -143,6 +145,6 @@ def assign_licences(files: DataFrame) -> DataFrame:
     nearest.groupBy("directory").agg(F.max_by("above", F.length("ancestor")).alias("above")).write.parquet(f"{folder}/nearest")
     files = own.join(spark.read.parquet(f"{folder}/nearest"), "directory", "left")
     has = F.col("licence").isNotNull()
-    return files.select("path", F.when(has, F.col("licence")).otherwise(F.col("above.licence")).alias("licence"),
+    return files.select(*carry, "path", F.when(has, F.col("licence")).otherwise(F.col("above.licence")).alias("licence"),
                         F.when(has, F.col("score")).otherwise(F.coalesce("above.score", F.lit(0.0))).alias("score"),
                         F.when(has, F.col("path")).otherwise(F.col("above.source")).alias("source"))
