@@ -20,9 +20,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near duplicates."""
-    first = group_near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every class of near duplicates; its doc_id may be null or repeated."""
+    folder = fresh_dir(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/keyed")
+    keyed = spark.read.parquet(f"{folder}/keyed")
+    classes = group_near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
