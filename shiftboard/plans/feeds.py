@@ -269,11 +269,11 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
     """Daily handled calls, mean handling and talk seconds and outbound calls per agent.
 
     Anchored on the handled-calls block: one row per data row and day of it,
-    empty cells included; the other metrics attach by (agent, date), every
-    match, and agents found only in other blocks are lost.  The cells of the
-    four blocks are grouped once by (agent, date) and the handled rows are
-    expanded against the other blocks' rows, which is the chain of left
-    joins without shuffling the sheets once per block.
+    empty cells included; the other metrics attach by (agent, date) within the
+    same sheet, every match, and agents found only in other blocks are lost.
+    The cells of the four blocks are grouped once by sheet, agent and date and
+    the handled rows are expanded against the other blocks' rows, which is the
+    chain of left joins without shuffling the sheets once per block.
     """
     cells = call_cells(call_grid, labels)
     names = list(labels.values())
@@ -281,7 +281,7 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
                "mean_talk_s": duration_seconds, "calls_outbound": integer_text}
     per_metric = [F.collect_list(F.when(F.col("metric") == m, F.struct(convert[m]("value").alias(m)))).alias(f"_l{j}")
                   for j, m in enumerate(names)]
-    grouped = cells.groupBy("agent", "date").agg(*per_metric).where(F.size("_l0") > 0)
+    grouped = cells.groupBy("source_file", "agent", "date").agg(*per_metric).where(F.size("_l0") > 0)
     out = expand_groups(grouped, tuple((m,) for m in names), ["date", "agent"])
     return out.select("date", "agent", *FEED_COLUMNS["call_metrics"])
 

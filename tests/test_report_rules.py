@@ -69,3 +69,11 @@ def test_missing_call_block_fails_clearly(spark, tables):
 def test_results_do_not_depend_on_partitioning(tables):
     spread = {k: v.repartition(5) for k, v in tables.items()}
     assert sorted(map(tuple, rp.agent_daily_report(spread).collect()), key=repr) == sorted(EXPECTED_REPORT, key=repr)
+
+
+def test_call_metrics_attach_within_one_sheet(tables):
+    """Two sites' sheets for one month don't meet: each handled row has its own sheet's means."""
+    grid = tables["call_grid"]
+    once = fd.call_metrics(grid).collect()
+    both = fd.call_metrics(grid.unionByName(grid.withColumn("source_file", F.lit("exports/site01/2023-01/x.xlsx")))).collect()
+    assert len(once) > 0 and sorted(map(str, both)) == sorted(map(str, once * 2))
