@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftboard.plans import feeds as fd
 from shiftboard.plans import report as rp
 from shiftboard.session import fresh_dir
+from shiftboard.sources.exports import land_exports
 from shiftboard.sources.snapshots import (
     WrittenOutput, read_csv_report, read_snapshot, write_csv_report, write_snapshot,
 )
@@ -48,9 +49,9 @@ def stage_feeds(tables: dict[str, DataFrame], root: str, run_date: str) -> dict[
     return written
 
 
-def run_daily_report(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> dict[str, WrittenOutput]:
+def publish_report(tables: dict[str, DataFrame], root: str, run_date: str) -> dict[str, WrittenOutput]:
     """Stage every feed, build the report from the staged feeds, write it as Parquet and CSV."""
-    tables = read_tables(spark, tables_dir, rp.REPORT_TABLES)
+    spark = tables["roster"].sparkSession
     fd.check_call_blocks(tables["call_grid"])
     written = stage_feeds(tables, root, run_date)
     staged = {name: read_snapshot(spark, root, name, run_date) for name in rp.FEED_ORDER}
@@ -61,6 +62,16 @@ def run_daily_report(spark: SparkSession, tables_dir: str, root: str, run_date:
     return written
 
 
+def run_daily_report(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> dict[str, WrittenOutput]:
+    """The daily run over raw tables stored in a folder."""
+    return publish_report(read_tables(spark, tables_dir, rp.REPORT_TABLES), root, run_date)
+
+
+def run_workbook_report(spark: SparkSession, exports_dir: str, root: str, run_date: str) -> dict[str, WrittenOutput]:
+    """The daily run from a folder of monthly export workbooks, of which every kind must be there."""
+    return publish_report(land_exports(spark, exports_dir, fresh_dir(spark, "exports")), root, run_date)
+
+
 def run_canonical_report(spark: SparkSession, tables_dir: str, root: str, run_date: str) -> dict[str, WrittenOutput]:
     """The canonical report with its mail feed and its side tables of rejected roster logins and call rows."""
     tables = read_tables(spark, tables_dir, rp.REPORT_TABLES)
