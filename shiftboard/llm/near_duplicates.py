@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shiftboard.llm.arrow_text import mix, shingle_texts
+from shiftboard.llm.arrow_text import mix, shingle_texts, text_slices
 from shiftboard.llm.key_filter import among
 from shiftboard.session import fresh_dir
 
@@ -49,34 +49,79 @@ def _weighted(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (both >> np.uint64(48)).astype(np.int64), both & np.uint64(2**48 - 1), 1 + np.log(times)
 
 
-def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """All rows, in slices that hold at most 4096 rows and about 2 MB of each text column, or one longer text."""
     for whole in batches:
         for at in range(0, whole.num_rows, 4096):
-            batch = whole.slice(at, 4096)
-            text, shingle, weight = _weighted(batch.column("text"))
-            signature = prob_minhash(text, shingle, weight, batch.num_rows, bands * rows).reshape(-1, bands, rows)
-            key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), signature.shape[:2])
-            for k in range(rows):
-                key = mix(key + signature[:, :, k])
-            has = np.bincount(text, minlength=batch.num_rows) > 0
-            offsets = np.concatenate([[0], np.cumsum(has * bands)]).astype(np.int32)
-            keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[has].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), keys], ["doc_id", "digest", "bands"])
+            parts = [whole.slice(at, 4096)]
+            for name in columns:
+                parts = [part for x in parts for part in text_slices(x, x.column(name), 2 << 20)]
+            yield from parts
+
+
+def _element_bits(text: np.ndarray, element: np.ndarray, n_texts: int) -> pa.Array:
+    """One bitmap per set, of four to eight bits for each element, in which every element marks a bit."""
+    size = 2 ** np.ceil(np.log2(np.maximum(4 * np.bincount(text, minlength=n_texts), 64))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(size)])
+    marks = np.zeros(ends[-1], bool)
+    marks[ends[text] + (element & (size[text] - 1).astype(np.uint64)).astype(np.int64)] = True
+    data = np.packbits(marks, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), n_texts, [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(data)])
+
+
+def may_be_similar(one: bytes, n_one: int, other: bytes, n_other: int, threshold: float) -> bool:
+    """False for two sets that surely share less than ``threshold`` of their union.
+
+    A bit that only one bitmap has stands for at least one element that the
+    other set lacks, so the bitmaps bound what the sets can have in common.
+    """
+    a, b = int.from_bytes(one, "little"), int.from_bytes(other, "little")
+    size_a, size_b = 8 * len(one), 8 * len(other)
+    while size_a > size_b:
+        size_a //= 2
+        a = (a >> size_a) | (a & ((1 << size_a) - 1))
+    while size_b > size_a:
+        size_b //= 2
+        b = (b >> size_b) | (b & ((1 << size_b) - 1))
+    both = min(n_one - (a & ~b).bit_count(), n_other - (b & ~a).bit_count())
+    return both >= threshold * (n_one + n_other - both)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches, "text"):
+        text, shingle, weight = _weighted(batch.column("text"))
+        count = np.bincount(text, minlength=batch.num_rows)
+        bits = _element_bits(text, shingle, batch.num_rows)
+        signature = prob_minhash(text, shingle, weight, batch.num_rows, bands * rows).reshape(-1, bands, rows)
+        key = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), signature.shape[:2])
+        for k in range(rows):
+            key = mix(key + signature[:, :, k])
+        has = count > 0
+        offsets = np.concatenate([[0], np.cumsum(has * bands)]).astype(np.int32)
+        keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(key[has].ravel().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), keys, pa.array(count.astype(np.int64)), bits],
+                                         ["doc_id", "digest", "bands", "size", "bits"])
+
+
+def _likely(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose bitmaps rule them out."""
+    for batch in batches:
+        sets = (batch.column(x).to_pylist() for x in ("bits", "size", "other_bits", "other_size"))
+        keep = pa.array([may_be_similar(*pair, threshold) for pair in zip(*sets)], pa.bool_())
+        yield batch.select(["head", "node"]).filter(keep)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose texts share enough of their distinct shingles."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 4096):
-            batch = whole.slice(at, 4096)
-            sets = []
-            for name in ("text", "other"):
-                text, shingle = shingle_texts(batch.column(name))
-                sets.append(np.unique((text.astype(np.uint64) << np.uint64(48)) | shingle))
-            count = lambda x: np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=batch.num_rows)
-            both = count(np.intersect1d(*sets, assume_unique=True))
-            near = both >= threshold * np.maximum(count(sets[0]) + count(sets[1]) - both, 1)
-            yield batch.select(["head", "node"]).filter(pa.array(near))
+    for batch in _slices(batches, "text", "other"):
+        sets = []
+        for name in ("text", "other"):
+            text, shingle = shingle_texts(batch.column(name))
+            sets.append(np.unique((text.astype(np.uint64) << np.uint64(48)) | shingle))
+        count = lambda x: np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=batch.num_rows)
+        both = count(np.intersect1d(*sets, assume_unique=True))
+        near = both >= threshold * np.maximum(count(sets[0]) + count(sets[1]) - both, 1)
+        yield batch.select(["head", "node"]).filter(pa.array(near))
 
 
 def connect(links: DataFrame, folder: str) -> DataFrame:
@@ -111,7 +156,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
     more heads, until all left are of one class.  Only texts that are already
     in the same class aren't compared.  A large class thus isn't expanded into
     all its pairs, no group is cut off, and the choice of heads doesn't change
-    the classes.
+    the classes.  Bitmaps of the texts' shingles rule out most pairs exactly;
+    only the others are compared by their texts.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "near-duplicates")
 
@@ -122,9 +168,10 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     signed = stored(docs.where("text IS NOT NULL").withColumn("digest", F.md5("text")).mapInArrow(
-        lambda x: _sign(x, bands, rows), f"doc_id {kind}, digest string, bands array<long>"), "signatures")
-    first = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(signed.join(first, ["digest", "doc_id"]).dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()), "texts")
+        lambda x: _sign(x, bands, rows), f"doc_id {kind}, digest string, bands array<long>, size long, bits binary"), "signatures")
+    # Equal texts have equal signatures.
+    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *[F.first(x).alias(x) for x in ("bands", "size", "bits")])
+                   .withColumn("node", F.monotonically_increasing_id()), "texts")
 
     open_, found, classes, turn = texts.select("node", F.explode("bands").alias("band")), [], None, 0
     while True:
@@ -143,11 +190,16 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
         heads = members.where("leads").select("band", F.col("node").alias("head"), F.col("root").alias("head_root"))
         tried = members.join(heads, "band").where("root != head_root")
         pairs = tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
+        sets = texts.select("node", "size", "bits")
+        both = pairs.join(sets, "node").join(sets.toDF("head", "other_size", "other_bits"), "head")
+        pairs = both.mapInArrow(lambda x: _likely(x, threshold), "head long, node long")
         names = texts.select("node", "doc_id", "digest")
         named = stored(pairs.join(names, "node").join(names.toDF("head", "other_id", "other_digest"), "head"), f"named-{turn}")
         # Only texts that are in a pair are shuffled.
         sides = among(docs, named.select("doc_id").union(named.select("other_id")), "doc_id").where("maybe").select("doc_id", F.md5("text").alias("digest"), "text")
-        both = named.join(sides, ["doc_id", "digest"]).join(sides.toDF("other_id", "other_digest", "other"), ["other_id", "other_digest"])
+        same = lambda i, digest: F.col(i).eqNullSafe(F.col("own_id")) & (F.col(digest) == F.col("own_digest"))
+        both = named.join(sides.toDF("own_id", "own_digest", "text"), same("doc_id", "digest")).drop("own_id", "own_digest")
+        both = both.join(sides.toDF("own_id", "own_digest", "other"), same("other_id", "other_digest"))
         near = stored(both.select("head", "node", "text", "other").mapInArrow(lambda x: _similar(x, threshold), "head long, node long").distinct(), f"links-{turn}")
         if not near.isEmpty():
             found.append(near)

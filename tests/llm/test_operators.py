@@ -189,6 +189,27 @@ def test_near_duplicates_share_a_class(docs, texts):
                 assert classes[i] != classes[j]
 
 
+def test_bitmaps_rule_out_no_similar_sets():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for _ in range(2000):
+        pool = rng.integers(0, 2**48, 600, dtype=np.uint64)
+        a, b = pool[:rng.integers(1, 300)], pool[rng.integers(0, 40):rng.integers(41, 300)]
+        bits = near_duplicates._element_bits(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2).to_pylist()
+        both = len(np.intersect1d(a, b))
+        likely = near_duplicates.may_be_similar(bits[0], len(a), bits[1], len(b), 0.8)
+        assert likely or both < 0.8 * (len(a) + len(b) - both)
+        ruled_out += not likely
+    assert ruled_out > 1000
+
+
+def test_texts_without_ids_keep_their_rows(spark):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(None, " ".join(words)), (None, " ".join(words[:-1])), (3, "something else"), (None, "alone")]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id is None, r.class_id, r.n_links) for r in found) == [(False, 3, 0), (True, None, 0), (True, None, 1), (True, None, 1)]
+
+
 def test_edited_copies_stay_with_their_original(spark):
     """Every copy shares over 0.8 of its shingles with the original, but not with the other copies."""
     rng = random.Random(4)
