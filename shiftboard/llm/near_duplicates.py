@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -69,22 +70,28 @@ def _element_bits(text: np.ndarray, element: np.ndarray, n_texts: int) -> pa.Arr
     return pa.Array.from_buffers(pa.binary(), n_texts, [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(data)])
 
 
-def may_be_similar(one: bytes, n_one: int, other: bytes, n_other: int, threshold: float) -> bool:
-    """False for two sets that surely share less than ``threshold`` of their union.
+def likely_pairs(one: list[bytes], n_one: np.ndarray, other: list[bytes], n_other: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each set of one block and each of another can share ``threshold`` of their union, by their bitmaps and sizes.
 
     A bit that only one bitmap has stands for at least one element that the
     other set lacks, so the bitmaps bound what the sets can have in common.
     """
-    a, b = int.from_bytes(one, "little"), int.from_bytes(other, "little")
-    size_a, size_b = 8 * len(one), 8 * len(other)
-    while size_a > size_b:
-        size_a //= 2
-        a = (a >> size_a) | (a & ((1 << size_a) - 1))
-    while size_b > size_a:
-        size_b //= 2
-        b = (b >> size_b) | (b & ((1 << size_b) - 1))
-    both = min(n_one - (a & ~b).bit_count(), n_other - (b & ~a).bit_count())
-    return both >= threshold * (n_one + n_other - both)
+    likely = np.zeros((len(one), len(other)), bool)
+    lengths = np.array([*map(len, one)]), np.array([*map(len, other)])
+    for a, b in product(*map(np.unique, lengths)):
+        rows, columns = np.flatnonzero(lengths[0] == a), np.flatnonzero(lengths[1] == b)
+        # The halves of a longer bitmap are laid over each other until both are as long.
+        width = min(a, b)
+        bits = [np.bitwise_or.reduce(np.frombuffer(b"".join(sets[k] for k in own), np.uint8).reshape(len(own), -1, width), 1)
+                for sets, own in ((one, rows), (other, columns))]
+        marked, common = [np.bitwise_count(x).sum(1, dtype=np.int64) for x in bits], np.zeros((len(rows), len(columns)))
+        for at in range(0, width, 512):
+            left, right = (np.unpackbits(x[:, at:at + 512], axis=1).astype(np.float32) for x in bits)
+            common += left @ right.T
+        sizes = n_one[rows][:, None], n_other[columns][None, :]
+        both = np.minimum(sizes[0] - marked[0][:, None] + common, sizes[1] - marked[1][None, :] + common)
+        likely[np.ix_(rows, columns)] = both >= threshold * (sizes[0] + sizes[1] - both)
+    return likely
 
 
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
@@ -103,12 +110,19 @@ def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[
                                          ["doc_id", "digest", "bands", "size", "bits"])
 
 
-def _likely(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose bitmaps rule them out."""
+def _candidates(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of a head and a member that are in different classes and may be similar, from pairs of blocks."""
     for batch in batches:
-        sets = (batch.column(x).to_pylist() for x in ("bits", "size", "other_bits", "other_size"))
-        keep = pa.array([may_be_similar(*pair, threshold) for pair in zip(*sets)], pa.bool_())
-        yield batch.select(["head", "node"]).filter(keep)
+        found = [np.zeros((2, 0), np.int64)]
+        for heads, members in zip(batch.column("heads"), batch.column("members")):
+            (head, head_root, n_head, head_bits), (node, root, n_node, bits) = (
+                (*(x.values.field(k).to_numpy() for k in ("node", "root", "size")), x.values.field("bits").to_pylist()) for x in (heads, members))
+            apart = head_root[:, None] != root
+            if apart.any():
+                a, b = np.nonzero(apart & likely_pairs(head_bits, n_head, bits, n_node, threshold))
+                found.append(np.stack([np.minimum(head[a], node[b]), np.maximum(head[a], node[b])]))
+        pairs = np.unique(np.concatenate(found, 1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["head", "node"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -142,7 +156,7 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
         state = nearer.join(further, "root", "left").select("node", F.least("root", "jump").alias("root"))
 
 
-def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5, block_rows: int = 256) -> DataFrame:
     """Class of near-duplicates of every document: doc_id, class_id (smallest doc_id in it) and n_links.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Texts are near
@@ -186,13 +200,14 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
             break
         # One head in the first round, then about sixteen times as many each round; the text with most links is always one.
         drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.col("n")) < (16**turn if turn else 0)
-        members = stored(own.join(sizes, "band").select("band", "node", "root", (drawn | (F.col("node") == F.col("hub"))).alias("leads")), f"members-{turn}")
-        heads = members.where("leads").select("band", F.col("node").alias("head"), F.col("root").alias("head_root"))
-        tried = members.join(heads, "band").where("root != head_root")
-        pairs = tried.select(F.least("head", "node").alias("head"), F.greatest("head", "node").alias("node")).distinct()
-        sets = texts.select("node", "size", "bits")
-        both = pairs.join(sets, "node").join(sets.toDF("head", "other_size", "other_bits"), "head")
-        pairs = both.mapInArrow(lambda x: _likely(x, threshold), "head long, node long")
+        members = stored(own.join(sizes, "band").select("band", "n", "node", "root", (drawn | (F.col("node") == F.col("hub"))).alias("leads")), f"members-{turn}")
+        # Heads and members meet in blocks, so that no pair of them is a row before it is likely.
+        placed = members.join(texts.select("node", "size", "bits"), "node")
+        in_blocks = lambda rows, of, name: rows.groupBy("band", F.pmod(F.xxhash64("node"), F.ceil(of / block_rows)).alias(name)).agg(
+            F.collect_list(F.struct("node", "root", "size", "bits")).alias(name + "s"))
+        heads = in_blocks(placed.where("leads"), F.least("n", F.lit(16**turn + 1)), "head")
+        blocks = in_blocks(placed, F.col("n"), "member").join(heads, "band").select("heads", "members")
+        pairs = blocks.mapInArrow(lambda x: _candidates(x, threshold), "head long, node long").distinct()
         names = texts.select("node", "doc_id", "digest")
         named = stored(pairs.join(names, "node").join(names.toDF("head", "other_id", "other_digest"), "head"), f"named-{turn}")
         # Only texts that are in a pair are shuffled.

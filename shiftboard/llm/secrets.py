@@ -248,12 +248,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
 
 def mask_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by a mark; overlapping ones together.  Other columns and null texts stay."""
-    found = find_secrets(docs)
+    own = "_" + "".join(docs.columns)  # a column already called secrets keeps its values under this name
+    found = find_secrets(docs.withColumnRenamed("secrets", own))
     # Secrets are in order of start: keep what lies between the end reached so far and the next start.
     cut = F.aggregate("secrets", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), lambda done, x: F.struct(
         F.when(x.start >= done["at"], F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), (x.start - done["at"]).cast("int")), F.lit(mark))).otherwise(done["text"]).alias("text"),
         F.greatest(done["at"], x.end).alias("at")), lambda done: F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))).select(
+        *[F.col(own).alias(x) if x == "secrets" else x for x in docs.columns])
 
 
 def secret_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,16 +191,14 @@ def test_near_duplicates_share_a_class(docs, texts):
 
 def test_bitmaps_rule_out_no_similar_sets():
     rng = np.random.default_rng(3)
-    ruled_out = 0
-    for _ in range(2000):
-        pool = rng.integers(0, 2**48, 600, dtype=np.uint64)
-        a, b = pool[:rng.integers(1, 300)], pool[rng.integers(0, 40):rng.integers(41, 300)]
-        bits = near_duplicates._element_bits(np.repeat([0, 1], [len(a), len(b)]), np.concatenate([a, b]), 2).to_pylist()
-        both = len(np.intersect1d(a, b))
-        likely = near_duplicates.may_be_similar(bits[0], len(a), bits[1], len(b), 0.8)
-        assert likely or both < 0.8 * (len(a) + len(b) - both)
-        ruled_out += not likely
-    assert ruled_out > 1000
+    pool = rng.integers(0, 2**48, 600, dtype=np.uint64)
+    sets = [pool[rng.integers(0, 40):rng.integers(41, 600)] for _ in range(150)]
+    sizes = np.array([*map(len, sets)])
+    bits = near_duplicates._element_bits(np.repeat(np.arange(150), sizes), np.concatenate(sets), 150).to_pylist()
+    likely = near_duplicates.likely_pairs(bits[:70], sizes[:70], bits[70:], sizes[70:], 0.8)
+    both = np.array([[len(np.intersect1d(a, b)) for b in sets[70:]] for a in sets[:70]])
+    similar = both >= 0.8 * (sizes[:70, None] + sizes[70:] - both)
+    assert likely[similar].all() and similar.any() and (~likely).mean() > 0.5
 
 
 def test_texts_without_ids_keep_their_rows(spark):
@@ -210,14 +208,15 @@ def test_texts_without_ids_keep_their_rows(spark):
     assert sorted((r.doc_id is None, r.class_id, r.n_links) for r in found) == [(False, 3, 0), (True, None, 0), (True, None, 1), (True, None, 1)]
 
 
-def test_edited_copies_stay_with_their_original(spark):
+@pytest.mark.parametrize("block_rows", [256, 7])
+def test_edited_copies_stay_with_their_original(spark, block_rows):
     """Every copy shares over 0.8 of its shingles with the original, but not with the other copies."""
     rng = random.Random(4)
     original = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(204)]
     edits = [rng.sample(range(4, 200, 5), 4) for _ in range(100)]
     copies = [" ".join(f"edit{k}" if i in own else w for i, w in enumerate(original)) for k, own in enumerate(edits)]
     rows = spark.createDataFrame(list(enumerate([*copies[:60], " ".join(original), *copies[60:]])), "doc_id long, text string")
-    assert {r.class_id for r in near_duplicates.group_near_duplicates(rows).collect()} == {0}
+    assert {r.class_id for r in near_duplicates.group_near_duplicates(rows, block_rows=block_rows).collect()} == {0}
 
 
 def test_shards_hold_the_mixture(docs, texts):
