@@ -19,20 +19,32 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_rejected(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+def _with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store the documents with a key of their own for each row, as doc_id may be null or repeated; also its name."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    folder = fresh_dir(spark, "rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/keyed")
+    return spark.read.parquet(f"{folder}/keyed"), key
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every class of near duplicates; its doc_id may be null or repeated."""
-    folder = fresh_dir(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/keyed")
-    keyed = spark.read.parquet(f"{folder}/keyed")
-    classes = group_near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
+    keyed, key = _with_row_key(spark, docs)
+    classes = group_near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias(key))
+    return keyed.join(first, key, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which one word in twenty or more repeats a benchmark passage."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which one word in twenty or more repeats a benchmark passage.
+
+    Each row is judged by its own text; its doc_id may be null or repeated.
+    """
+    keyed, key = _with_row_key(spark, docs)
+    found = find_benchmark_passages(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.where(is_contaminated()).select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
