@@ -130,11 +130,19 @@ def ticket_handovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reconciliation
 
-def _sums(rows: DataFrame, metrics: list[str], name: str) -> DataFrame:
-    """(metric, total) of one aggregation over all rows; nulls and no rows add 0."""
-    one = rows.agg(*[F.coalesce(F.sum(F.col(m).cast("double")), F.lit(0.0)).alias(m) for m in metrics])
-    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias(name)) for m in metrics]))
-    return one.select(each.alias("_m")).select("_m.*")
+def _counted_rows(tables: dict[str, DataFrame], roster: DataFrame) -> list[DataFrame]:
+    """The (date, agent) rows that the report lines up; every combination of one row of each is a report row."""
+    return [
+        fd.production_hours(tables["timesheet"], roster), fd.tally_ba(tables["voucher_requests"]), fd.tally_bo(tables["backoffice_tally"]),
+        fd.tally_pdd(tables["order_tally"]), fd.tally_rs(tables["request_tally"]), *fd.mail_counts(tables["mail_messages"], tables["archived_mails"]),
+        fd.csat_scores(tables["csat_surveys"]), fd.evaluation_scores(tables["evaluations"]), fd.closed_case_counts(tables["closed_cases"]),
+        fd.call_metrics(tables["call_grid"]).select("date", "agent", "calls_handled", "calls_outbound")]
+
+
+def _by_metric(one_row: DataFrame, metrics: tuple[str, ...], totals: tuple[str, ...]) -> DataFrame:
+    """Turn one row with columns ``<metric>.<total>`` into one row per metric; missing totals are 0."""
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), *[F.coalesce(F.col(f"`{m}.{t}`"), F.lit(0.0)).alias(t) for t in totals]) for m in metrics])
+    return one_row.select(F.explode(each).alias("_m")).select("_m.*")
 
 
 def report_reconciliation(tables: dict[str, DataFrame]) -> DataFrame:
@@ -144,25 +152,33 @@ def report_reconciliation(tables: dict[str, DataFrame]) -> DataFrame:
     the rows of rostered agents, each once, and ``report_total`` over the daily report.
     The first two differ by what is lost with agents the roster doesn't know;
     ``inflation`` shows how often repeated keys count the rest again.
+
+    The report itself isn't built.  A feed row appears in it once for every
+    combination of the other feeds' rows with its key and of roster entries with
+    its login, so a key's share of a total follows from row counts and sums.
     """
     roster = fd.roster_snapshot(tables["roster"])
-    logins = bounded_broadcast(roster.where("login IS NOT NULL").select(F.col("login").alias("agent")).distinct())
-    names = bounded_broadcast(roster.where("login IS NOT NULL AND name IS NOT NULL").select(F.col("name").alias("agent")).distinct())
-    hours = tables["timesheet"].select(norm_key("pseudo").alias("agent"), *fd.HOURS)
-    sources = [(hours, names)] + [(feed, logins) for feed in (
-        fd.tally_ba(tables["voucher_requests"]), fd.tally_bo(tables["backoffice_tally"]), fd.tally_pdd(tables["order_tally"]),
-        fd.tally_rs(tables["request_tally"]), fd.mail_volume_canonical(tables["mail_messages"], tables["archived_mails"]),
-        fd.csat_scores(tables["csat_surveys"]), fd.evaluation_scores(tables["evaluations"]),
-        fd.closed_case_counts(tables["closed_cases"]), fd.call_metrics(tables["call_grid"]))]
-    totals = []
-    for feed, known in sources:
-        metrics = [c for c in feed.columns if c in ADDITIVE_METRICS]
-        kept = _sums(feed.join(known, "agent", "left_semi"), metrics, "kept_total")
-        totals.append(_sums(feed, metrics, "source_total").join(kept, "metric"))
-    reported = _sums(rp.agent_daily_report(tables), list(ADDITIVE_METRICS), "report_total")
-    return reduce(DataFrame.union, totals).join(reported, "metric").select(
-        "metric", "source_total", "kept_total", "report_total",
-        F.when(F.col("kept_total") != 0, F.col("report_total") / F.col("kept_total")).alias("inflation"))
+    feeds = _counted_rows(tables, roster)
+    metrics = {m: k for k, feed in enumerate(feeds) for m in feed.columns if m not in ("date", "agent")}
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [feed.withColumn("_feed", F.lit(k)) for k, feed in enumerate(feeds)])
+    keys = rows.groupBy("date", "agent").agg(*[F.count_if(F.col("_feed") == k).alias(f"_rows{k}") for k in range(len(feeds))],
+                                             *[F.sum(F.col(m).cast("double")).alias(m) for m in metrics])
+    entries = roster.where("login IS NOT NULL").groupBy("login").agg(F.count("*").alias("_entries"))
+    times = [F.greatest(F.col(f"_rows{k}"), F.lit(1)).cast("double") for k in range(len(feeds))]
+    keys = keys.join(bounded_broadcast(entries), F.col("agent") == F.col("login"), "left").withColumn("_combined", reduce(lambda a, b: a * b, times) * F.col("_entries"))
+    reported = keys.agg(*[total for m, k in metrics.items() for total in (
+        F.sum(m).alias(f"{m}.source_total"), F.sum(F.when(F.col("_entries") > 0, F.col(m))).alias(f"{m}.kept_total"),
+        F.sum(F.col(m) * F.col("_combined") / times[k]).alias(f"{m}.report_total"))])
+    # The hours feed holds rostered names only, so what it loses shows in the sheets themselves.
+    names = roster.where("login IS NOT NULL AND name IS NOT NULL").select("name").distinct()
+    sheets = tables["timesheet"].groupBy(norm_key("pseudo").alias("_name")).agg(*[F.sum(h).alias(h) for h in fd.HOURS])
+    sheets = sheets.join(bounded_broadcast(names), F.col("_name") == F.col("name"), "left").agg(*[total for h in fd.HOURS for total in (
+        F.sum(h).alias(f"{h}.sheet_total"), F.sum(F.when(F.col("name").isNotNull(), F.col(h))).alias(f"{h}.sheet_kept"))])
+    totals = _by_metric(reported, tuple(metrics), ("source_total", "kept_total", "report_total")).join(
+        _by_metric(sheets, fd.HOURS, ("sheet_total", "sheet_kept")), "metric", "left")
+    kept = F.coalesce("sheet_kept", "kept_total")
+    return totals.select("metric", F.coalesce("sheet_total", "source_total").alias("source_total"), kept.alias("kept_total"), "report_total",
+                         F.when(kept != 0, F.col("report_total") / kept).alias("inflation"))
 
 
 def report_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

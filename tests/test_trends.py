@@ -5,10 +5,14 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftboard.functions import norm_key
 from shiftboard.operators.combine import expand_groups, group_feeds, split_groups
+from shiftboard.plans import feeds as fd
 from shiftboard.plans import report as rp
 from shiftboard.plans import trends
+from shiftboard.sources.tables import read_table
 
 
 def test_parts_of_a_large_key_expand_to_the_same_rows(spark):
@@ -60,10 +64,22 @@ def test_handovers_equal_a_walk_through_each_ticket(spark):
                                   min(at, default=None), max(at, default=None))
 
 
-def test_reconciliation_adds_up(spark, sf_tiny):
-    found = {r.metric: r for r in trends.report_reconciliation_job(spark, sf_tiny).collect()}
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_reconciliation_equals_sums_over_the_report_and_its_feeds(spark, data_root, folder):
+    tables = str(data_root / folder)
+    found = {r.metric: r for r in trends.report_reconciliation_job(spark, tables).collect()}
     assert set(found) == set(trends.ADDITIVE_METRICS)
-    report = rp.agent_daily_report_job(spark, sf_tiny).toPandas()
-    for metric, row in found.items():
-        assert row.report_total == pytest.approx(float(report[metric].sum()))
-        assert row.kept_total <= row.source_total
+    reported = rp.agent_daily_report_job(spark, tables).agg(*[F.sum(F.col(m).cast("double")).alias(m) for m in found]).first()
+    roster = fd.roster_snapshot_job(spark, tables).collect()
+    logins, names = {r.login for r in roster} - {None}, {r.name for r in roster if r.login is not None} - {None}
+    hours = read_table(spark, tables, "timesheet").select(norm_key("pseudo").alias("agent"), *fd.HOURS)
+    feeds = [(hours, names)] + [(job(spark, tables), logins) for job in (
+        fd.tally_ba_job, fd.tally_bo_job, fd.tally_pdd_job, fd.tally_rs_job, fd.mail_volume_canonical_job, fd.csat_scores_job,
+        fd.evaluation_scores_job, fd.closed_case_counts_job, fd.call_metrics_job)]
+    for feed, known in feeds:
+        rows = feed.collect()
+        for metric in set(feed.columns) & set(found):
+            total = lambda own: float(sum(r[metric] or 0 for r in own))
+            kept = total(r for r in rows if r.agent in known)
+            assert tuple(found[metric])[1:4] == pytest.approx((total(rows), kept, reported[metric] or 0.0))
+            assert found[metric].inflation == (pytest.approx((reported[metric] or 0.0) / kept) if kept else None)
