@@ -406,8 +406,8 @@ def distinct_text_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return values.distinct().groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
-def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int = 50) -> DataFrame | None:
-    """Cramér's V (no bias correction) of every pair of low-cardinality text columns of a table.
+def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int = 50) -> DataFrame:
+    """Cramér's V (no bias correction) of every pair of low-cardinality text columns of a table; no pairs give no rows.
 
     Candidates are text columns with ``min_values`` to ``max_values`` distinct
     values; the list of candidate column names is planning metadata and is
@@ -431,7 +431,8 @@ def cramers_v(tables: dict[str, DataFrame], min_values: int = 2, max_values: int
         frames.append(df.select(F.lit(t).alias("table_name"), cells.alias("p")).select("table_name", "p.*")
                       .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     if not frames:
-        return None
+        return next(iter(tables.values())).sparkSession.createDataFrame(
+            [], "table_name string, column_a string, column_b string, n_pairs bigint, cramers_v double")
     keys = ["table_name", "column_a", "column_b"]
     observed = materialize(_union(frames).groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("o")))
     row_tot = observed.groupBy(*keys, "x").agg(F.sum("o").alias("r"))

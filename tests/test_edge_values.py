@@ -23,6 +23,7 @@ def test_profiles_of_empty_tables_nulls_and_pairs_without_common_rows(spark):
     assert [(r.column_a, r.column_b, r.n_pairs, r.spearman) for r in found] == [("a", "b", 0, None)]
     apart = rows.withColumn("s", F.when(F.col("u").isNull(), F.col("s")))
     assert [(r.n_pairs, r.cramers_v) for r in profile.cramers_v({"t": apart}).collect()] == [(0, None)]
+    assert profile.cramers_v({"t": apart.limit(0)}).schema == profile.cramers_v({"t": apart}).schema
     top = profile.approx_top_values({"t": rows}).collect()
     assert {(r.column_name, r.value) for r in top} == {("s", "x"), ("s", "y"), ("s", ""), ("u", "p"), ("u", "q")}
     distinct = {r.column_name: round(r.approx_distinct) for r in profile.approx_column_profile({"t": rows}).collect()}
