@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftboard.operators.broadcast import bounded_broadcast
+from shiftboard.session import fresh_dir
 
 KEYS = ("date", "agent")
+
+
 def align_outer(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
     """Full outer join of two feeds on ``keys`` with merged key columns.
 
@@ -34,12 +37,8 @@ class FeedGroups:
     metric_sets: tuple[tuple[str, ...], ...]
 
 
-def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> FeedGroups:
-    """Union the feeds into one tagged layout and gather each feed's rows per key (one shuffle).
-
-    ``null_safe`` keeps null key parts as their own key value; otherwise a
-    row with a null key part is matched by nothing and forms a group alone.
-    """
+def _tagged_rows(feeds: list[DataFrame], keys: tuple[str, ...], null_safe: bool) -> tuple[DataFrame, tuple[tuple[str, ...], ...]]:
+    """All feeds' rows in one layout: the keys and one struct per feed, null but for the row's own; and each feed's metrics."""
     metric_sets = tuple(tuple(c for c in f.columns if c not in keys) for f in feeds)
     payload_types = [T.StructType([T.StructField(c, f.schema[c].dataType, True) for c in metrics])
                      for f, metrics in zip(feeds, metric_sets)]
@@ -55,27 +54,56 @@ def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe:
             lone = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
             extra = [F.when(lone, F.xxhash64(F.lit(i), *[F.col(c) for c in f.columns])).alias("_lone")]
         tagged.append(f.select(*keys, *payload, *extra))
-    union = reduce(lambda a, b: a.unionByName(b), tagged)
+    return reduce(lambda a, b: a.unionByName(b), tagged), metric_sets
+
+
+def group_feeds(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> FeedGroups:
+    """Gather each feed's rows per key in one shuffle, for feeds with few rows per key.
+
+    ``null_safe`` keeps null key parts as their own key value; otherwise a
+    row with a null key part is matched by nothing and forms a group alone.
+    """
+    union, metric_sets = _tagged_rows(feeds, keys, null_safe)
     group_keys = list(keys) + ([] if null_safe else ["_lone"])
     groups = union.groupBy(*group_keys).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(len(feeds))])
     return FeedGroups(groups.drop("_lone") if not null_safe else groups, tuple(keys), metric_sets)
 
 
-def split_groups(groups: DataFrame, n_feeds: int, most: int = 256) -> DataFrame:
-    """Cut lists of over ``most`` rows into parts, one output row per combination of parts.
+def group_in_parts(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, most: int = 256, slots: int = 64) -> FeedGroups:
+    """Gather each feed's rows per key in lists of about ``most`` rows, one output row per combination of lists.
+
+    Expanding all combinations of a key gives the same rows as expanding the key
+    whole, but no task ever holds a whole key, however many rows it has.
+    ``_part`` numbers the combinations.  Null key parts are key values of their own.
 
-    Expanding all of them gives the same rows as expanding the group whole.
-    ``_part`` numbers the combinations of a key, so that partitioning by it as well spreads the
-    product of a key with very many rows over several tasks.
+    The rows are written to the shared folder first: each feed is computed once,
+    and a row keeps its number, and so its list, when a lost task runs again.
+    Only keys with more than ``most`` rows of a feed are looked up, and their rows
+    meet the lookup table in ``slots`` places.
     """
-    parts = [F.greatest(F.ceil(F.size(f"_l{j}") / most), F.lit(1)).cast("bigint") for j in range(n_feeds)]
-    total = reduce(lambda a, b: a * b, parts)
-    out = groups.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), total - 1)))
-    rest, lists = F.col("_part"), []
-    for j, n in enumerate(parts):
-        lists.append(F.slice(f"_l{j}", (F.pmod(rest, n) * most + 1).cast("int"), F.lit(most)).alias(f"_l{j}"))
-        rest = F.floor(rest / n).cast("bigint")
-    return out.select(*[c for c in out.columns if c not in {f"_l{j}" for j in range(n_feeds)}], *lists)
+    union, metric_sets = _tagged_rows(feeds, keys, null_safe=True)
+    spark, n = union.sparkSession, len(feeds)
+    folder = fresh_dir(spark, "feed-rows")
+    union.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    lists = [f"_n{j}" for j in range(n)]
+    busy = rows.groupBy(*keys).agg(*[F.ceil(F.count(f"_f{j}") / most).alias(c) for j, c in enumerate(lists)])
+    busy = busy.where(reduce(lambda a, b: a | b, [F.col(c) > 1 for c in lists])).select(
+        *[F.col(k).alias(f"_busy_{k}") for k in keys], *lists, F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_busy_slot"))
+    rows = rows.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())).withColumn("_slot", F.pmod("_row", F.lit(slots)).cast("int"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_busy_{k}")) for k in keys], F.col("_slot") == F.col("_busy_slot"))
+    rows = rows.join(busy, same, "left")
+    # A combination is a number whose digit j, in base "lists of feed j", names a list of feed j.
+    bases = [F.greatest(F.coalesce(F.col(c), F.lit(1)), F.lit(1)).cast("bigint") for c in lists]
+    steps = [reduce(lambda a, b: a * b, bases[:j], F.lit(1).cast("bigint")) for j in range(n)]
+    of_feed = lambda values: F.coalesce(*[F.when(F.col(f"_f{j}").isNotNull(), v) for j, v in enumerate(values)])
+    rows = rows.withColumns({"_base": of_feed(bases), "_step": of_feed(steps), "_all": steps[-1] * bases[-1]})
+    rows = rows.withColumn("_rest", F.explode(F.expr("sequence(0L, _all div _base - 1)")))
+    part = F.expr("(_rest div _step) * _step * _base + pmod(shiftright(_row, 8), _base) * _step + _rest % _step")
+    groups = rows.groupBy(*keys, part.alias("_part"), *lists).agg(*[F.collect_list(f"_f{j}").alias(f"_l{j}") for j in range(n)])
+    # A list that got no row adds nothing, unlike a feed without rows.
+    whole = reduce(lambda a, b: a & b, [(F.coalesce(F.col(c), F.lit(0)) <= 1) | (F.size(f"_l{j}") > 0) for j, c in enumerate(lists)])
+    return FeedGroups(groups.where(whole).drop(*lists), tuple(keys), metric_sets)
 
 
 def expand_groups(groups: DataFrame, metric_sets: tuple[tuple[str, ...], ...], carry: list[str]) -> DataFrame:
@@ -91,18 +119,19 @@ def expand_groups(groups: DataFrame, metric_sets: tuple[tuple[str, ...], ...], c
     return out.select(*carry, *[F.col(f"_p{j}.`{c}`").alias(c) for j, ms in enumerate(metric_sets) for c in ms])
 
 
-def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True) -> DataFrame:
+def consolidate(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, null_safe: bool = True,
+                busy_keys: bool = False) -> DataFrame:
     """Side-by-side combination of several feeds, equal to a fold of :func:`align_outer`.
 
     For a key with m_i rows in feed i the fold yields the product of
-    max(1, m_i) rows.  Here all feeds are unioned and grouped once by key
-    (one shuffle, each feed computed once) and the groups are expanded into
-    that product.  A key's lists hold only that key's rows, which the product
-    has to materialize anyway.  Feed metric column names must not clash.
+    max(1, m_i) rows.  Here all feeds are unioned and grouped by key, each feed
+    computed once, and the groups are expanded into that product.  Set
+    ``busy_keys`` where a key can have very many rows of a feed: they are then
+    grouped in parts (null-safe keys only).  Feed metric column names must not clash.
     """
     if len(feeds) == 1:
         return feeds[0]
-    grouped = group_feeds(feeds, keys, null_safe)
+    grouped = group_in_parts(feeds, keys) if busy_keys else group_feeds(feeds, keys, null_safe)
     return expand_groups(grouped.groups, grouped.metric_sets, list(keys))
 
 

@@ -120,7 +120,7 @@ def tally_rs(request_tally: DataFrame) -> DataFrame:
 
 def activity_tally(ba: DataFrame, bo: DataFrame, pdd: DataFrame, rs: DataFrame) -> DataFrame:
     """The four tallies side by side; a tally lacking a key stays null."""
-    return consolidate([ba, bo, pdd, rs], null_safe=True)
+    return consolidate([ba, bo, pdd, rs], busy_keys=True)
 
 
 # --------------------------------------------------------------------------- mail

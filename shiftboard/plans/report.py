@@ -25,7 +25,7 @@ from shiftboard.functions import (
 )
 from shiftboard.operators.aggregate import guarded_count, guarded_count_if, guarded_sum
 from shiftboard.operators.broadcast import bounded_broadcast, fits_broadcast
-from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_feeds, restrict_to_logins, split_groups
+from shiftboard.operators.combine import enrich_with_roster, expand_groups, group_in_parts, restrict_to_logins
 from shiftboard.plans import feeds as fd
 from shiftboard.sources.tables import read_tables
 
@@ -51,19 +51,19 @@ def sort_report(report: DataFrame) -> DataFrame:
 def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame, small_roster: bool | None = None) -> DataFrame:
     """Line the feeds up on (date, agent), translate logins to names and sort.
 
-    ``feeds`` maps feed names to feed DataFrames; ``roster`` is a roster
-    snapshot.  Feed rows of logins the roster does not know are dropped
-    first (the name translation would drop them anyway).  The feeds are
-    gathered per key in one shuffle, the compact per-key groups are
-    translated through the roster and sorted, and only then expanded into
-    the repeated-key products, so the global sort moves one row per key
-    instead of every product row.
+    ``feeds`` maps feed names to feed DataFrames, the four tallies together as
+    ``activity_tally`` or one by one; ``roster`` is a roster snapshot.  Feed
+    rows of logins the roster does not know are dropped first (the name
+    translation would drop them anyway).  The feeds are gathered per key in
+    bounded parts, these compact groups are translated through the roster and
+    sorted, and only then expanded into the repeated-key products, so the
+    global sort moves few rows per key instead of every product row.
     """
     if small_roster is None:
         small_roster = fits_broadcast(roster)
     logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct(), small=small_roster)
-    parts = [restrict_to_logins(feeds[name], logins) for name in FEED_ORDER]
-    grouped = group_feeds(parts, null_safe=True)
+    parts = [restrict_to_logins(feed, logins) for feed in feeds.values()]
+    grouped = group_in_parts(parts)
     named = enrich_with_roster(grouped.groups, roster, small=small_roster)
     # Sort the compact per-key groups, not the expanded rows: an explicit range
     # partitioning keeps the configured task count (byte-based coalescing would
@@ -71,8 +71,7 @@ def report_from_feeds(feeds: dict[str, DataFrame], roster: DataFrame, small_rost
     # and the expansion keeps the order within and across partitions.
     tasks = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("agent").asc_nulls_last(), F.col("date").asc_nulls_last()]
-    parts = split_groups(named, len(grouped.metric_sets))
-    ordered = parts.repartitionByRange(tasks, *order, "_part").sortWithinPartitions(*order)
+    ordered = named.repartitionByRange(tasks, *order, "_part").sortWithinPartitions(*order)
     return expand_groups(ordered, grouped.metric_sets, ["date", "agent", "team"]).select(*REPORT_COLUMNS)
 
 
@@ -80,15 +79,13 @@ def agent_daily_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The default daily report from the raw tables."""
     roster = fd.roster_snapshot(tables["roster"])
     small = fits_broadcast(roster)
-    logins = bounded_broadcast(roster.select("login").where(F.col("login").isNotNull()).distinct(), small=small)
-    restrict = lambda df: restrict_to_logins(df, logins)
-    activity = fd.activity_tally(restrict(fd.tally_ba(tables["voucher_requests"])),
-                                 restrict(fd.tally_bo(tables["backoffice_tally"])),
-                                 restrict(fd.tally_pdd(tables["order_tally"])),
-                                 restrict(fd.tally_rs(tables["request_tally"])))
     feeds = {
         "production_hours": fd.production_hours(tables["timesheet"], roster, small_roster=small),
-        "activity_tally": activity,
+        # One by one: their combination is part of the report's own.
+        "tally_ba": fd.tally_ba(tables["voucher_requests"]),
+        "tally_bo": fd.tally_bo(tables["backoffice_tally"]),
+        "tally_pdd": fd.tally_pdd(tables["order_tally"]),
+        "tally_rs": fd.tally_rs(tables["request_tally"]),
         "mail_volume": fd.mail_volume(tables["mail_messages"], tables["archived_mails"]),
         "csat_scores": fd.csat_scores(tables["csat_surveys"]),
         "evaluation_scores": fd.evaluation_scores(tables["evaluations"]),

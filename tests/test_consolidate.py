@@ -6,7 +6,7 @@ from functools import reduce
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftboard.operators.combine import align_outer, consolidate
+from shiftboard.operators.combine import align_outer, consolidate, expand_groups, group_in_parts
 from tests.oracle import multiset
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]
@@ -36,3 +36,24 @@ def test_plain_keys_leave_null_keys_alone(spark, a, b):
     expected = align_outer(feeds[0], feeds[1], null_safe=False)
     got = consolidate(feeds, null_safe=False)
     assert multiset(got.collect()) == multiset(expected.collect())
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(keys, max_size=12), st.lists(keys, max_size=12), st.lists(keys, max_size=6))
+def test_small_parts_match_fold_of_outer_joins(spark, a, b, c):
+    feeds = [feed(spark, rows, f"m{i}") for i, rows in enumerate([a, b, c])]
+    expected = reduce(lambda x, y: align_outer(x, y, null_safe=True), feeds)
+    grouped = group_in_parts(feeds, most=2, slots=3)
+    got = expand_groups(grouped.groups, grouped.metric_sets, ["date", "agent"])
+    assert multiset(got.collect()) == multiset(expected.collect())
+
+
+def test_no_task_holds_a_key_with_very_many_rows(spark):
+    """100,000 undated, equal hours rows of one agent meet two tally rows in many short lists."""
+    hours = spark.range(100_000).selectExpr("cast(null as date) AS date", "'a' AS agent", "7.0 AS h")
+    tally = feed(spark, [(None, "a", 1), (None, "a", 2), (DAYS[0], "b", 3)], "t")
+    grouped = group_in_parts([hours, tally])
+    sizes = [(r.agent, r.n) for r in grouped.groups.selectExpr("agent", "size(_l0) AS n").collect()]
+    assert len(sizes) > 300 and max(n for _, n in sizes) < 512 and ("b", 0) in sizes
+    rows = expand_groups(grouped.groups, grouped.metric_sets, ["agent"]).groupBy("agent", "t").count().collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, 100_000), ("a", 2, 100_000), ("b", 3, 1)]

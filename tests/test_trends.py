@@ -1,4 +1,4 @@
-"""Export drift, team output, ticket handovers and reconciliation on small made-up rows; splitting of large report keys."""
+"""Export drift, team output, ticket handovers and reconciliation on small made-up rows."""
 
 import random
 from collections import defaultdict
@@ -8,24 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftboard.functions import norm_key
-from shiftboard.operators.combine import expand_groups, group_feeds, split_groups
 from shiftboard.plans import feeds as fd
 from shiftboard.plans import report as rp
 from shiftboard.plans import trends
 from shiftboard.sources.tables import read_table
 
 
-def test_parts_of_a_large_key_expand_to_the_same_rows(spark):
-    hours = spark.range(1000).selectExpr("cast(null as date) AS date", "'a' AS agent", "id AS h")
-    tally = spark.range(3).selectExpr("cast(null as date) AS date", "'a' AS agent", "id AS t").union(
-        spark.sql("SELECT DATE'2024-01-01', 'b', 7L"))
-    grouped = group_feeds([hours, tally])
-    parts = split_groups(grouped.groups, 2)
-    rows = expand_groups(parts, grouped.metric_sets, ["agent"]).collect()
-    assert sorted(rows, key=str) == sorted(expand_groups(grouped.groups, grouped.metric_sets, ["agent"]).collect(), key=str)
-    assert len(rows) == 3001 and sorted(r._part for r in parts.where("agent = 'a'").collect()) == [0, 1, 2, 3]
-
-
 def test_drift_compares_each_month_with_the_one_before(spark):
     rows = [("x/y/2024-01/f", "a", 0.0, 1), ("x/y/2024-01/f", None, -0.0, 1), ("x/y/2024-03/f", "a", None, 1),
             ("x/y/2024-03/g", "A", 0.0, 1), ("x/y", "lost", 5.0, 1), (None, "lost", 5.0, 1)]
