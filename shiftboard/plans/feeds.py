@@ -265,7 +265,7 @@ def check_call_blocks(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS
         raise MissingBlockError(f"call statistics sheets lack {found.count()} required blocks (first: {listed})")
 
 
-def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) -> DataFrame:
+def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Daily handled calls, mean handling and talk seconds and outbound calls per agent.
 
     Anchored on the handled-calls block: one row per data row and day of it,
@@ -273,7 +273,8 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
     same sheet, every match, and agents found only in other blocks are lost.
     The cells of the four blocks are grouped once by sheet, agent and date and
     the handled rows are expanded against the other blocks' rows, which is the
-    chain of left joins without shuffling the sheets once per block.
+    chain of left joins without shuffling the sheets once per block.  ``keep``
+    may name ``source_file``, to have it in front.
     """
     cells = call_cells(call_grid, labels)
     names = list(labels.values())
@@ -282,8 +283,8 @@ def call_metrics(call_grid: DataFrame, labels: dict[str, str] = CALL_BLOCKS) ->
     per_metric = [F.collect_list(F.when(F.col("metric") == m, F.struct(convert[m]("value").alias(m)))).alias(f"_l{j}")
                   for j, m in enumerate(names)]
     grouped = cells.groupBy("source_file", "agent", "date").agg(*per_metric).where(F.size("_l0") > 0)
-    out = expand_groups(grouped, tuple((m,) for m in names), ["date", "agent"])
-    return out.select("date", "agent", *FEED_COLUMNS["call_metrics"])
+    out = expand_groups(grouped, tuple((m,) for m in names), [*keep, "date", "agent"])
+    return out.select(*keep, "date", "agent", *FEED_COLUMNS["call_metrics"])
 
 
 # --------------------------------------------------------------------------- jobs

@@ -247,14 +247,14 @@ PARTIAL_COLUMNS = (
 )
 
 
-def canonical_finalize(partials: DataFrame) -> DataFrame:
-    """Merge partials per (date, agent) and apply each feed's null and zero rules."""
-    merged = partials.groupBy("date", "agent").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+def canonical_finalize(partials: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Merge partials per (date, agent), and ``extra_keys`` if given, and apply each feed's null and zero rules."""
+    merged = partials.groupBy(*extra_keys, "date", "agent").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
     c = F.col
     present = lambda rows, value: F.when(c(rows) > 0, value)
     zero = F.lit(0.0)
     return merged.select(
-        "date", "agent",
+        *extra_keys, "date", "agent",
         *[F.when(c(f"p_{h}_n") > 0, c(f"p_{h}_s")).alias(h) for h in fd.HOURS],
         present("p_ba_rows", c("p_ba")).alias("tally_ba"),
         F.when(c("p_bo_n") > 0, c("p_bo_s")).alias("tally_bo"),
