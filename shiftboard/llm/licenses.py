@@ -17,23 +17,36 @@ _GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the
 #: Usual notices of some licences, each with the licence's SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    # Where the second clause is followed by the disclaimer, there is no third one.
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     # Titles of the full texts; before the file headers, which some of these texts quote.
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
     ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("AGPL-3.0-or-later", _GNU_HEADER.format("Affero General", 3)),
     ("GPL-2.0-or-later", _GNU_HEADER.format("General", 2)),
     ("GPL-3.0-or-later", _GNU_HEADER.format("General", 3)),
+    ("LGPL-2.1-or-later", _GNU_HEADER.format("Lesser General", 2.1)),
     ("LGPL-3.0-or-later", _GNU_HEADER.format("Lesser General", 3)),
 )
+#: Licences whose notice another one has too: the other is meant if its own notice is also there.
+SHARED = {"BSD-3-Clause": "BSD-2-Clause"}
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
 
 
@@ -60,7 +73,8 @@ def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] =
     as a notice has is compared with it, over the whole text and across lines.
     Word weights come from the number of lines in all files that hold them;
     words that no notice has count as the rarest.  Null and empty texts have no
-    licence; ties go to the first notice.
+    licence; ties go to the first notice.  A licence named in ``SHARED`` gives
+    way to the other one if that one's notice is in the text too.
     """
     vocabulary = pc.unique(split_words(pa.array([text for _, text in notices]))[0])
 
@@ -106,6 +120,7 @@ def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] =
         text, start = np.repeat(np.arange(len(column)), np.diff(first)), np.arange(len(ids))
         squares = np.concatenate([[0], np.cumsum(weights[ids] ** 2)])
         best, name = np.zeros(len(column)), np.full(len(column), -1)
+        others = {x: (np.zeros(len(column)), np.full(len(column), -1)) for x in SHARED.values()}
         for k, template in enumerate(templates):
             end = np.minimum(start + sizes[k], first[text + 1])
             gains = np.concatenate([[0], np.cumsum(weights[ids] * template[ids])])
@@ -116,8 +131,13 @@ def recognise_licences(files: DataFrame, notices: tuple[tuple[str, str], ...] =
             for at in range(0, len(near), 4096):
                 some = near[at:at + 4096]
                 np.maximum.at(score, text[some], cosines(ids, start[some], end[some], dot[some]))
-            better = score > best + 1e-6
-            best[better], name[better] = score[better], k
+            for top, number in [(best, name)] + [others[x] for x in others if x == notices[k][0]]:
+                better = score > top + 1e-6
+                top[better], number[better] = score[better], k
+        for licence, other in SHARED.items():
+            score, number = others[other]
+            decides = np.isin(name, [k for k, (x, _) in enumerate(notices) if x == licence]) & (score >= least)
+            best[decides], name[decides] = score[decides], number[decides]
         return best, name
 
     return files.select(*carry, "path", F.arrow_udf(compare, "licence string, score double")("text").alias("found")).select(*carry, "path", "found.*")

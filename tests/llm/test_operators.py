@@ -118,6 +118,23 @@ def test_notices_are_found_across_lines_and_inside_them(spark):
     assert found == {"bsd": "BSD-3-Clause", "gnu": "GPL-3.0-or-later", "mit": "MIT", "full": "GPL-3.0-only", "none": None}
 
 
+def test_similar_licences_are_told_apart(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    opening = ("Copyright (c) 2020, the authors. Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+               "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+               "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    texts = {"AGPL-3.0-or-later": header.format("Affero General Public License", 3), "GPL-2.0-or-later": header.format("General Public License", 2),
+             "LGPL-2.1-or-later": header.format("Lesser General Public License", "2.1"), "LGPL-3.0-or-later": header.format("Lesser General Public License", 3),
+             "BSD-2-Clause": opening + disclaimer, "BSD-3-Clause": opening + third + disclaimer,
+             "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+             "Unlicense": "This is free and unencumbered software released into the public domain.\nAnyone is free to copy it.",
+             "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)", "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0."}
+    found = licenses.recognise_licences(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {x: x for x in texts}
+
+
 def test_repeated_passages_equal_a_count_of_all_strings(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(x[i:i + 400] for x in data for i in range(len(x) - 399))
