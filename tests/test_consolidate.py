@@ -6,7 +6,7 @@ from functools import reduce
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftboard.operators.combine import align_outer, consolidate, expand_groups, group_in_parts
+from shiftboard.operators.combine import align_outer, consolidate, cut_groups, expand_groups, group_in_parts
 from tests.oracle import multiset
 
 DAYS = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]
@@ -57,3 +57,14 @@ def test_no_task_holds_a_key_with_very_many_rows(spark):
     assert len(sizes) > 300 and max(n for _, n in sizes) < 512 and ("b", 0) in sizes
     rows = expand_groups(grouped.groups, grouped.metric_sets, ["agent"]).groupBy("agent", "t").count().collect()
     assert sorted(map(tuple, rows)) == [("a", 1, 100_000), ("a", 2, 100_000), ("b", 3, 1)]
+
+
+def test_cut_groups_are_small_and_expand_to_the_same_rows(spark):
+    lists = ", ".join(f"transform(sequence(1, {n}), x -> named_struct('m{j}', x)) AS _l{j}" for j, n in enumerate((30, 7, 1, 20)))
+    groups = spark.sql(f"SELECT 'a' AS agent, {lists}, array_repeat(named_struct('m4', 1), 0) AS _l4")
+    sets = tuple((f"m{j}",) for j in range(5))
+    cut = cut_groups(groups, 5, most=50)
+    sizes = cut.selectExpr("size(_l0) * size(_l1) * size(_l2) * size(_l3) AS n", "_cut").collect()
+    assert max(r.n for r in sizes) <= 50 and len({r._cut for r in sizes}) == len(sizes)
+    whole, parts = (sorted(tuple(r)[:5] for r in expand_groups(g, sets, ["agent"]).collect()) for g in (groups, cut))
+    assert len(whole) == 30 * 7 * 20 and parts == whole
