@@ -130,6 +130,10 @@ def ticket_handovers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- reconciliation
 
+# Export rows for each task that adds up the feeds' rows per key; about 100 MB of totals.
+ROWS_PER_TASK = 500_000
+
+
 def _counted_rows(tables: dict[str, DataFrame], roster: DataFrame) -> list[DataFrame]:
     """The (date, agent) rows that the report lines up; every combination of one row of each is a report row."""
     return [
@@ -161,7 +165,12 @@ def report_reconciliation(tables: dict[str, DataFrame]) -> DataFrame:
     feeds = _counted_rows(tables, roster)
     metrics = {m: k for k, feed in enumerate(feeds) for m in feed.columns if m not in ("date", "agent")}
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [feed.withColumn("_feed", F.lit(k)) for k, feed in enumerate(feeds)])
-    keys = rows.groupBy("date", "agent").agg(*[F.count_if(F.col("_feed") == k).alias(f"_rows{k}") for k in range(len(feeds))],
+    # A key has few rows, so nothing is gained by combining them before they are dealt to tasks; as
+    # many tasks as the tables' rows ask for keep the totals held by each at the same size.
+    spark = rows.sparkSession
+    most_rows = reduce(DataFrame.unionAll, [t.select(F.lit(1)) for t in tables.values()]).count()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + most_rows // ROWS_PER_TASK)
+    keys = rows.repartition(tasks, "date", "agent").groupBy("date", "agent").agg(*[F.count_if(F.col("_feed") == k).alias(f"_rows{k}") for k in range(len(feeds))],
                                              *[F.sum(F.col(m).cast("double")).alias(m) for m in metrics])
     entries = roster.where("login IS NOT NULL").groupBy("login").agg(F.count("*").alias("_entries"))
     times = [F.greatest(F.col(f"_rows{k}"), F.lit(1)).cast("double") for k in range(len(feeds))]

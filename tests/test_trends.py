@@ -1,6 +1,7 @@
 """Export drift, team output, ticket handovers and reconciliation on small made-up rows."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -71,3 +72,12 @@ def test_reconciliation_equals_sums_over_the_report_and_its_feeds(spark, data_ro
             kept = total(r for r in rows if r.agent in known)
             assert tuple(found[metric])[1:4] == pytest.approx((total(rows), kept, reported[metric] or 0.0))
             assert found[metric].inflation == (pytest.approx((reported[metric] or 0.0) / kept) if kept else None)
+
+
+def test_reconciliation_takes_more_tasks_for_more_rows(spark, sf_tiny, monkeypatch):
+    before = trends.report_reconciliation_job(spark, sf_tiny).collect()
+    monkeypatch.setattr(trends, "ROWS_PER_TASK", 100)
+    n_rows = sum(read_table(spark, sf_tiny, name).count() for name in rp.REPORT_TABLES)
+    report = trends.report_reconciliation_job(spark, sf_tiny)
+    assert f"hashpartitioning(date, agent, {1 + n_rows // 100})" in re.sub(r"#\d+", "", report._jdf.queryExecution().toString())
+    assert {r.metric: r.report_total for r in report.collect()} == pytest.approx({r.metric: r.report_total for r in before})
