@@ -5,8 +5,8 @@ Exports arrive as batches of source files.  For each batch the store keeps:
 * ``partials/``: additive per-(source file, date, login) aggregates, one
   partition per source file, so re-applying a file overwrites its own
   partials instead of adding to them;
-* ``grid/``: the call statistics sheet rows received so far, one partition
-  per sheet (blocks can only be read from whole sheets);
+* ``calls/``: the call feed rows of the call statistics sheets received so
+  far, one partition per sheet (a sheet arrives whole and is parsed once);
 * ``report/``: the canonical report by day, with the login kept as key;
 * ``ledger/``: which source files of which table were applied, and when.
 
@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftboard.operators.broadcast import bounded_broadcast
+from shiftboard.operators.broadcast import bounded_broadcast, fits_broadcast
 from shiftboard.operators.combine import restrict_to_logins
 from shiftboard.plans import feeds as fd
 from shiftboard.plans import report as rp
@@ -73,30 +73,30 @@ def apply_batch(spark: SparkSession, batch: dict[str, DataFrame], roster: DataFr
         return 0
 
     snapshot = fd.roster_snapshot(roster)
+    small = fits_broadcast(snapshot)
     good = rp.unique_roster(snapshot)
-    logins = bounded_broadcast(good.select("login"))
+    logins = bounded_broadcast(good.select("login"), small=small)
     # Two tables may use one file name, so partial counts are kept by table and file.
     tables = {name: df.withColumn("source_file", F.concat_ws(":", F.lit(name), "source_file")) for name, df in fresh.items()}
     tables["roster"] = roster
-    rows = restrict_to_logins(rp.canonical_source_rows(tables, rp.roster_names(snapshot)), logins)
-    partials = rp.canonical_partials(rows, extra_keys=("source_file",))
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(f"{root}/partials"))
-    grid = fresh["call_grid"]
-    (grid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(f"{root}/grid"))
+    rows = restrict_to_logins(rp.canonical_source_rows(tables, rp.roster_names(snapshot), small_roster=small), logins)
+    # The batch's rows are read and its sheets parsed once; all that follows uses the results.
+    partials = rp.canonical_partials(rows, extra_keys=("source_file",)).checkpoint(eager=True)
+    calls = fd.call_metrics(fresh["call_grid"], keep=("source_file",)).checkpoint(eager=True)
+    for name, part in (("partials", partials), ("calls", calls)):
+        (part.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(f"{root}/{name}"))
 
-    grid_keys = restrict_to_logins(fd.call_cells(grid).select("date", "agent"), logins)
-    touched = partials.select("date", "agent").unionByName(grid_keys).distinct().checkpoint(eager=True)
+    call_keys = restrict_to_logins(calls.select("date", "agent"), logins)
+    touched = partials.select("date", "agent").unionByName(call_keys).distinct().checkpoint(eager=True)
 
     all_partials = spark.read.schema(partials.schema).parquet(f"{root}/partials")
+    all_calls = spark.read.schema(calls.schema).parquet(f"{root}/calls")
     key_match = lambda df: [df["date"].eqNullSafe(touched["date"]), df["agent"] == touched["agent"]]
     metrics = rp.canonical_finalize(all_partials.join(touched, key_match(all_partials), "left_semi"))
-    all_grid = spark.read.schema(_ddl("call_grid")).parquet(f"{root}/grid") if table_exists(
-        spark, f"{root}/grid") else _empty(spark, "call_grid")
-    unique_calls, _ = rp.unique_call_metrics(all_grid, logins)
-    calls = unique_calls.join(touched, key_match(unique_calls), "left_semi")
-    updates = rp.assemble_canonical(metrics, calls, good, keep_login=True).withColumn("gone", F.lit(False))
+    unique_calls = rp.unique_calls(all_calls.join(touched, key_match(all_calls), "left_semi"))
+    updates = rp.assemble_canonical(metrics, unique_calls, good, keep_login=True, small_roster=small)
+    updates = updates.withColumn("gone", F.lit(False)).checkpoint(eager=True)
     # A key may lose its row, when its only call row turns out to be repeated.
     lost = touched.join(updates, [touched["date"].eqNullSafe(updates["date"]), touched["agent"] == updates["login"]], "left_anti")
     updates = updates.unionByName(lost.select("date", F.col("agent").alias("login"), F.lit(True).alias("gone")), allowMissingColumns=True)

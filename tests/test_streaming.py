@@ -2,9 +2,13 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from shiftboard.plans import feeds as fd
 from shiftboard.streaming import feeds as sf
+from shiftboard.streaming import report_upsert as ru
 from shiftboard.streaming.upsert import upsert_by_key
 from tests.oracle import multiset
 
@@ -44,3 +48,29 @@ def test_upsert_is_idempotent_and_leaves_other_keys(spark):
     upsert_by_key(update, path, ["date", "agent"], schema=schema)
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select("date", "agent", "n").collect())
     assert got == [(d1, "a", 5), (d1, "c", 7), (d2, "b", 2)]
+
+
+def test_upsert_writes_one_file_per_day(spark):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    rows = spark.range(400, numPartitions=8).selectExpr("date_add(date'2024-01-01', int(id % 5)) AS date", "string(id) AS agent", "id AS n")
+    upsert_by_key(rows, path, ["date", "agent"])
+    upsert_by_key(rows, path, ["date", "agent"])
+    assert [len(list(day.glob("*.parquet"))) for day in Path(path).glob("date=*")] == [1] * 5
+    assert spark.read.parquet(path).count() == 400
+
+
+def test_report_store_reads_a_batch_once(spark):
+    root, read = tempfile.mkdtemp(prefix="store-"), spark.sparkContext.accumulator(0)
+
+    def count(owner):
+        read.add(1)
+        return owner
+
+    # Not deterministic for Spark, so that no filter calls it a second time.
+    counted = F.udf(count, "string").asNondeterministic()
+    roster = spark.createDataFrame([("T", "adt_x", "Ann X")], "team string, login string, attendance_name string")
+    for day in (3, 4):
+        batch = cases(spark, [(f"f{day}", f"c{i}", dt.datetime(2024, 6, day, 9), "ADT_X", "Spam") for i in range(5)])
+        ru.apply_batch(spark, {"closed_cases": batch.withColumn("owner", counted("owner"))}, roster, root, f"b{day}")
+    assert read.value == 10
+    assert [(r.date.day, r.agent, r.cases_spam) for r in ru.read_report(spark, root).collect()] == [(3, "ann x", 5), (4, "ann x", 5)]
