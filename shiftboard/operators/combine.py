@@ -91,6 +91,8 @@ def group_in_parts(feeds: list[DataFrame], keys: tuple[str, ...] = KEYS, most: i
     busy = busy.where(reduce(lambda a, b: a | b, [F.col(c) > 1 for c in lists])).select(
         *[F.col(k).alias(f"_busy_{k}") for k in keys], *lists, F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_busy_slot"))
     rows = rows.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())).withColumn("_slot", F.pmod("_row", F.lit(slots)).cast("int"))
+    # Files hold very different numbers of rows for their size, so the rows are dealt evenly before they are gathered.
+    rows = rows.repartition("_row")
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_busy_{k}")) for k in keys], F.col("_slot") == F.col("_busy_slot"))
     rows = rows.join(busy, same, "left")
     # A combination is a number whose digit j, in base "lists of feed j", names a list of feed j.

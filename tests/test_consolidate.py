@@ -1,6 +1,7 @@
 """Consolidation equals the fold of null-safe full outer joins, repeated and null keys included."""
 
 import datetime as dt
+import re
 from functools import reduce
 
 from hypothesis import given, settings
@@ -59,6 +60,12 @@ def test_no_task_holds_a_key_with_very_many_rows(spark):
     assert sorted(map(tuple, rows)) == [("a", 1, 100_000), ("a", 2, 100_000), ("b", 3, 1)]
 
 
+def test_rows_of_one_file_are_gathered_by_many_tasks(spark):
+    counts = spark.range(20_000, numPartitions=1).selectExpr("cast(null as date) AS date", "string(id) AS agent", "1 AS n")
+    plan = group_in_parts([counts, feed(spark, [(None, "1", 1)], "t")]).groups._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(_row#\d+L, \d+\)", plan)
+
+
 def test_cut_groups_are_small_and_expand_to_the_same_rows(spark):
     lists = ", ".join(f"transform(sequence(1, {n}), x -> named_struct('m{j}', x)) AS _l{j}" for j, n in enumerate((30, 7, 1, 20)))
     groups = spark.sql(f"SELECT 'a' AS agent, {lists}, array_repeat(named_struct('m4', 1), 0) AS _l4")
